@@ -122,3 +122,49 @@ def sort_by_time(df: DataFrame, time_col: str, key: str = "eventId", seq_col: st
     )
     out = ordered_positions(df, order, bucket, pos_col=seq_col)
     return out.withColumn(seq_col, F.col(seq_col) + 1)
+
+
+def running_sums(df: DataFrame, order: Sequence[Column], bucket: Column, cols: Sequence[str],
+                 partition_by: Sequence[str] = (), inclusive: bool = True,
+                 suffix: str = "_cum") -> DataFrame:
+    """Add, for each of ``cols``, its running sum along ``order`` within each group.
+
+    Works like ``ordered_positions``: bucket totals are summed over the small
+    bucket table and added to running sums within each bucket. With
+    ``inclusive`` False the row's own value is left out.
+    """
+    keys = list(partition_by)
+    b = df.withColumn("_bkt", bucket)
+    totals = b.groupBy(*keys, "_bkt").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_bkt", *[
+        F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_bo_{c}") for c in cols])
+    within = (Window.partitionBy(*keys, "_bkt").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    ranked = b.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_bw_{c}") for c in cols])
+    out = ranked.join(offsets, [*keys, "_bkt"])
+    out = out.withColumns({f"{c}{suffix}": F.col(f"_bo_{c}") + F.col(f"_bw_{c}") for c in cols})
+    return out.drop("_bkt", *[f"_bo_{c}" for c in cols], *[f"_bw_{c}" for c in cols])
+
+
+def next_values(df: DataFrame, order: Sequence[Column], bucket: Column, cols: Sequence[str],
+                partition_by: Sequence[str] = (), prefix: str = "next_") -> DataFrame:
+    """Add the values of ``cols`` on the next row along ``order`` (null on the last row).
+
+    Within a bucket this is ``lead``; the last row of a bucket takes the first
+    row of the next non-empty bucket, found over the table of bucket heads.
+    """
+    keys = list(partition_by)
+    b = df.withColumn("_bkt", bucket)
+    w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
+    led = b.select("*", F.row_number().over(w).alias("_rn"),
+                   *[F.lead(c).over(w).alias(f"_ld_{c}") for c in cols],
+                   F.lead(F.lit(1)).over(w).alias("_has_next"))
+    heads = led.where(F.col("_rn") == 1).select(*keys, "_bkt", *cols)
+    hw = Window.partitionBy(*keys).orderBy("_bkt")
+    following = heads.select(*keys, "_bkt", *[F.lead(c).over(hw).alias(f"_nh_{c}") for c in cols])
+    out = led.join(following, [*keys, "_bkt"])
+    out = out.withColumns({
+        f"{prefix}{c}": F.when(F.col("_has_next").isNotNull(), F.col(f"_ld_{c}")).otherwise(F.col(f"_nh_{c}"))
+        for c in cols})
+    return out.drop("_bkt", "_rn", "_has_next", *[f"_ld_{c}" for c in cols], *[f"_nh_{c}" for c in cols])
