@@ -182,4 +182,4 @@ def explore_fraud(spark: SparkSession, source_dir: str, output_dir: str | None =
         "top_fraud_zip": top_fraud_zip(spark, source_dir),
         "top_fraud_accounts": top_fraud_accounts(spark, source_dir),
     }
-    return write_index(spark, parts, table_dir(spark, "explore_fraud", output_dir))
+    return write_index(spark, parts, table_dir(spark, "explore_fraud", output_dir, source_dir))

@@ -23,7 +23,7 @@ LABEL_PAYMENTS_SQL = LABELLED_SQL
 def label_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Payments left-joined to every matching report, with fraudCase; written as a table."""
     labelled = Inputs(spark, source_dir).labelled
-    path = write_table(labelled, table_dir(spark, "labelled_payments", output_dir))
+    path = write_table(labelled, table_dir(spark, "labelled_payments", output_dir, source_dir))
     return spark.read.parquet(path)
 
 
@@ -93,3 +93,70 @@ def select_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 COLUMN_ORDER = PAYMENT_COLUMNS
+
+
+def _features_positioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    return time_position(Inputs(spark, source_dir).labelled)
+
+
+ENCODE_FEATURES_SQL = """
+WITH l AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY transactionTime, eventId, reportedTime NULLS LAST,
+              transactionAmount NULLS LAST, accountNumber, merchantId, mcc NULLS LAST,
+              merchantCountry NULLS LAST, merchantZip NULLS LAST, posEntryMode NULLS LAST,
+              availableCash NULLS LAST) - 1 AS BIGINT) AS pos
+  FROM (SELECT p.*, r.reportedTime FROM payments p LEFT JOIN reports r ON p.eventId = r.eventId)),
+v AS (
+  SELECT pos,
+    CASE WHEN accountNumber IN ('NA', '') THEN NULL ELSE accountNumber END AS a,
+    CASE WHEN trim(mcc) IN ('NA', '') THEN NULL
+         WHEN regexp_matches(trim(mcc), '^[0-9]+$') THEN CAST(CAST(trim(mcc) AS HUGEINT) AS VARCHAR) ELSE trim(mcc) END AS m,
+    CASE WHEN trim(merchantCountry) IN ('NA', '') THEN NULL
+         WHEN regexp_matches(trim(merchantCountry), '^[0-9]+$') THEN CAST(CAST(trim(merchantCountry) AS HUGEINT) AS VARCHAR) ELSE trim(merchantCountry) END AS c,
+    CASE WHEN merchantZip IS NULL OR merchantZip IN ('NA', '', '0') THEN 'Unknown' ELSE merchantZip END AS z,
+    CASE WHEN trim(posEntryMode) IN ('NA', '') THEN NULL
+         WHEN regexp_matches(trim(posEntryMode), '^[0-9]+$') THEN CAST(CAST(trim(posEntryMode) AS HUGEINT) AS VARCHAR) ELSE trim(posEntryMode) END AS e,
+    transactionAmount, CAST(availableCash AS DOUBLE) AS availableCash
+  FROM l)
+SELECT pos, 'accountNumber=' || a AS feature, 1.0 AS value FROM v WHERE a IS NOT NULL
+UNION ALL SELECT pos, 'mcc=' || m, 1.0 FROM v WHERE m IS NOT NULL
+UNION ALL SELECT pos, 'merchantCountry=' || c, 1.0 FROM v WHERE c IS NOT NULL
+UNION ALL SELECT pos, 'merchantZip=' || z, 1.0 FROM v
+UNION ALL SELECT pos, 'posEntryMode=' || e, 1.0 FROM v WHERE e IS NOT NULL
+UNION ALL SELECT pos, 'transactionAmount', transactionAmount FROM v WHERE transactionAmount IS NULL OR transactionAmount <> 0
+UNION ALL SELECT pos, 'availableCash', availableCash FROM v WHERE availableCash IS NULL OR availableCash <> 0
+"""
+
+
+def encode_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sparse non-zero feature entries (pos, feature, value) of every labelled row."""
+    from txnrisk.operators.features import feature_entries
+    return feature_entries(_features_positioned(spark, source_dir))
+
+
+FEATURE_NAMES_SQL = """
+WITH v AS (
+  SELECT
+    CASE WHEN accountNumber IN ('NA', '') THEN NULL ELSE accountNumber END AS a,
+    CASE WHEN trim(mcc) IN ('NA', '') THEN NULL
+         WHEN regexp_matches(trim(mcc), '^[0-9]+$') THEN CAST(CAST(trim(mcc) AS HUGEINT) AS VARCHAR) ELSE trim(mcc) END AS m,
+    CASE WHEN trim(merchantCountry) IN ('NA', '') THEN NULL
+         WHEN regexp_matches(trim(merchantCountry), '^[0-9]+$') THEN CAST(CAST(trim(merchantCountry) AS HUGEINT) AS VARCHAR) ELSE trim(merchantCountry) END AS c,
+    CASE WHEN merchantZip IS NULL OR merchantZip IN ('NA', '', '0') THEN 'Unknown' ELSE merchantZip END AS z,
+    CASE WHEN trim(posEntryMode) IN ('NA', '') THEN NULL
+         WHEN regexp_matches(trim(posEntryMode), '^[0-9]+$') THEN CAST(CAST(trim(posEntryMode) AS HUGEINT) AS VARCHAR) ELSE trim(posEntryMode) END AS e
+  FROM payments p LEFT JOIN reports r ON p.eventId = r.eventId),
+n AS (SELECT DISTINCT 'accountNumber=' || a AS feature FROM v WHERE a IS NOT NULL
+      UNION SELECT 'mcc=' || m FROM v WHERE m IS NOT NULL
+      UNION SELECT 'merchantCountry=' || c FROM v WHERE c IS NOT NULL
+      UNION SELECT 'merchantZip=' || z FROM v
+      UNION SELECT 'posEntryMode=' || e FROM v WHERE e IS NOT NULL
+      UNION SELECT 'transactionAmount' UNION SELECT 'availableCash')
+SELECT CAST(row_number() OVER (ORDER BY feature) - 1 AS INTEGER) AS index, feature FROM n
+"""
+
+
+def feature_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The feature vocabulary numbered in sorted order; its size is the feature width."""
+    from txnrisk.operators.features import feature_names as names
+    return names(Inputs(spark, source_dir).labelled)

@@ -258,7 +258,7 @@ def profile_payments(spark: SparkSession, source_dir: str, output_dir: str | Non
         "mutual_information": mutual_information(spark, source_dir),
         "amount_cash_correlation": amount_cash_correlation(spark, source_dir),
     }
-    return write_index(spark, parts, table_dir(spark, "profile_payments", output_dir))
+    return write_index(spark, parts, table_dir(spark, "profile_payments", output_dir, source_dir))
 
 
 def write_index(spark: SparkSession, parts: dict[str, DataFrame], base: str) -> DataFrame:

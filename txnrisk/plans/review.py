@@ -57,7 +57,7 @@ SELECT eventId, modelName, scoreId, scoredAt, score, CAST(versions AS BIGINT) AS
 def latest_scores(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Current score per payment and model, written as the current-score table."""
     latest = scoring.latest_scores(Inputs(spark, source_dir).score_feed)
-    path = write_table(latest, table_dir(spark, "current_scores", output_dir))
+    path = write_table(latest, table_dir(spark, "current_scores", output_dir, source_dir))
     return spark.read.parquet(path)
 
 
@@ -241,7 +241,7 @@ def monthly_review_report(spark: SparkSession, source_dir: str, output_dir: str
     A rerun replaces only the periods it produces (dynamic partition overwrite).
     """
     report = review.monthly_report(scored(spark, source_dir), k, trials, seed)
-    path = write_table(report, table_dir(spark, "monthly_review_report", output_dir),
+    path = write_table(report, table_dir(spark, "monthly_review_report", output_dir, source_dir),
                        partition_by=["period"], dynamic_partitions=True)
     back = spark.read.parquet(path)
     return back.select("period", *[c for c in report.columns if c != "period"])

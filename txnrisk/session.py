@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,10 +24,18 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def table_dir(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    """The folder of a named result table: below ``output_dir`` if given, else the shared folder."""
-    base = output_dir.rstrip("/") if output_dir else f"{shared_dir(spark)}/txnrisk-tables"
-    return f"{base}/{name}"
+def table_dir(spark: SparkSession, name: str, output_dir: str | None = None,
+              source_dir: str | None = None) -> str:
+    """The folder of a named result table.
+
+    Below ``output_dir`` if given; otherwise below the shared folder, in a
+    sub-folder keyed by the input folder so that jobs over different inputs
+    never share tables or stream checkpoints.
+    """
+    if output_dir:
+        return f"{output_dir.rstrip('/')}/{name}"
+    key = hashlib.sha1((source_dir or "").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/txnrisk-tables/{key}/{name}"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
