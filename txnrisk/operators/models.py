@@ -98,14 +98,15 @@ def _learner(spec: ClassifierSpec, rows: int, params: dict | None = None):
 
 
 def _stop_round(losses: list[float], patience: int, tol: float) -> int | None:
-    """Rounds to keep: the first round after which ``patience`` rounds gave no gain
-    over the loss ``patience + 1`` rounds back; None when it never stops.
+    """Rounds to keep: the first round i such that none of the ``patience`` rounds
+    up to i improved by more than ``tol`` on the loss at round i - patience;
+    None when it never stops.
 
     ``losses[0]`` is the loss before any tree.
     """
-    for i in range(patience + 1, len(losses)):
-        reference = losses[i - patience - 1] - tol
-        if not any(l < reference for l in losses[i - patience:i + 1]):
+    for i in range(patience, len(losses)):
+        reference = losses[i - patience] - tol
+        if not any(l < reference for l in losses[i - patience + 1:i + 1]):
             return i
     return None
 
