@@ -71,10 +71,9 @@ def encoder_pipeline(features_col: str = "features") -> Pipeline:
     last index, which the encoder's ``dropLast`` turns into all-zero slots. Inputs are assembled in name order, so slot i is
     the i-th name of ``feature_names``.
     """
-    stages = []
-    for c in CATEGORICAL:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"_{c}_idx", stringOrderType="alphabetAsc",
-                                    handleInvalid="keep"))
+    # One indexer over all five columns fits every vocabulary in a single pass.
+    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"_{c}_idx" for c in CATEGORICAL],
+                            stringOrderType="alphabetAsc", handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"_{c}_idx" for c in CATEGORICAL],
                                 outputCols=[f"_{c}_vec" for c in CATEGORICAL], dropLast=True))
     inputs = sorted([(c, f"_{c}_vec") for c in CATEGORICAL] + [(c, c) for c in NUMERIC])
@@ -89,10 +88,8 @@ def fit_encoder(df: DataFrame) -> PipelineModel:
 
 def encoder_vocabulary(encoder: PipelineModel) -> list[str]:
     """Slot names of the fitted encoder, in slot order."""
-    labels = {}
-    for stage in encoder.stages:
-        if isinstance(stage, type(encoder.stages[0])) and hasattr(stage, "labelsArray"):
-            labels[stage.getInputCol()] = stage.labelsArray[0]
+    indexer = encoder.stages[0]
+    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
     names = []
     for c, _ in sorted([(c, 0) for c in CATEGORICAL] + [(c, 1) for c in NUMERIC]):
         if c in NUMERIC:

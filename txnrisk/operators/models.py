@@ -120,8 +120,9 @@ def fit_early_stopping(spec: ClassifierSpec, sample: DataFrame, seed: int = 0):
     final fit keeps exactly the stopping round's trees.
     """
     split = stratified_holdout(sample, "label", "pos", spec.validation_fraction, seed)
-    fit_rows = split.where(F.col("split") == "train").drop("split").cache()
-    held = split.where(F.col("split") == "holdout").drop("split").cache()
+    parts = sample.rdd.getNumPartitions()
+    fit_rows = split.where(F.col("split") == "train").drop("split").coalesce(parts).cache()
+    held = split.where(F.col("split") == "holdout").drop("split").coalesce(parts).cache()
     cap = int(spec.params["maxIter"])
     rounds = min(25, cap)
     while True:
@@ -138,6 +139,15 @@ def fit_early_stopping(spec: ClassifierSpec, sample: DataFrame, seed: int = 0):
         rounds = min(2 * rounds, cap)
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def sample_partitions(df: DataFrame, rows: int) -> int:
+    """Partitions for a fit sample of ``rows`` rows: about 200k rows each, at most the cluster's cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, -(-rows // ROWS_PER_FIT_PARTITION)))
+
+
 class BalancedClassifier(Estimator):
     """Undersample the majority class, then fit the classifier; only while fitting."""
 
@@ -150,9 +160,14 @@ class BalancedClassifier(Estimator):
         self.rounds: int | None = None
 
     def _fit(self, dataset: DataFrame) -> Model:
-        sample = undersample(dataset, self.label, self.key, self.seed).cache()
+        drawn = undersample(dataset, self.label, self.key, self.seed).cache()
+        n = drawn.count()
+        # The balanced sample is small: coalesce it so that iterative learners
+        # do not schedule a task per input partition in every round.
+        sample = drawn.coalesce(sample_partitions(dataset, n)).cache()
+        sample.count()
+        drawn.unpersist()
         try:
-            n = sample.count()
             if n == 0:
                 raise ValueError("no rows of one class to balance against")
             if self.spec.early_stopping:

@@ -243,8 +243,9 @@ def monthly_review_report(spark: SparkSession, source_dir: str, output_dir: str
     report = review.monthly_report(scored(spark, source_dir), k, trials, seed)
     path = write_table(report, table_dir(spark, "monthly_review_report", output_dir, source_dir),
                        partition_by=["period"], dynamic_partitions=True)
-    back = spark.read.parquet(path)
-    return back.select("period", *[c for c in report.columns if c != "period"])
+    # The schema is given so that the period folders read back as text.
+    back = spark.read.schema(report.schema).parquet(path)
+    return back.select(*report.columns)
 
 
 CHAMPION_CHALLENGER_SQL = f"""
