@@ -172,3 +172,14 @@ def monthly_report(scored: DataFrame, k: int = 400, trials: int = 30, seed: int
         F.when(has_fraud, F.col("balanced_accuracy")).alias("balanced_accuracy"),
         F.col("random_rate").alias("random_pct"),
         F.try_divide(F.col("detection_rate"), F.col("random_rate")).alias("lift"))
+
+
+def account_queue(scored: DataFrame, k: int = 400, by: str = "period", account: str = "accountNumber") -> DataFrame:
+    """The queue with at most one payment per account and period: each account's
+    best-scored payment (ties to the later one), then the k best of those."""
+    best = scored.groupBy(by, account).agg(
+        F.max(F.struct("score", "transactionTime", "eventId", "fraud")).alias("_m"),
+        F.count("*").alias("account_rows"))
+    per_account = best.select(by, account, "_m.score", "_m.transactionTime", "_m.eventId", "_m.fraud",
+                              "account_rows")
+    return ranked_queue(per_account, k, by)

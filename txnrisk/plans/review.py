@@ -294,12 +294,13 @@ WITH s AS ({SCORED_SQL}),
 b AS (SELECT period, CAST(least(9, floor(score * 10)) AS INTEGER) AS bin, count(*) AS n FROM s GROUP BY ALL),
 p AS (SELECT period, count(*) AS rows FROM s GROUP BY 1),
 grid AS (SELECT p.period, p.rows, g.bin FROM p, (SELECT unnest(range(10)) AS bin) g),
-sh AS (SELECT grid.period, grid.rows, grid.bin, greatest(coalesce(b.n, 0) / grid.rows, 0.0001) AS share
+sh AS (SELECT grid.period, grid.rows, grid.bin, coalesce(b.n, 0) / grid.rows AS raw,
+              greatest(coalesce(b.n, 0) / grid.rows, 0.0001) AS share
        FROM grid LEFT JOIN b ON b.period = grid.period AND b.bin = grid.bin),
-base AS (SELECT bin, share AS base FROM sh WHERE period = (SELECT min(period) FROM p))
+base AS (SELECT bin, share AS base, raw AS base_raw FROM sh WHERE period = (SELECT min(period) FROM p))
 SELECT sh.period, CAST(any_value(sh.rows) AS BIGINT) AS rows,
        sum((sh.share - base.base) * ln(sh.share / base.base)) AS psi,
-       max(abs(sh.share - base.base)) AS max_bin_shift
+       max(abs(sh.raw - base.base_raw)) AS max_bin_shift
 FROM sh JOIN base ON base.bin = sh.bin GROUP BY sh.period
 """
 
@@ -308,3 +309,31 @@ def score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Population stability index of each month's live scores against the first month."""
     from txnrisk.operators import trends
     return trends.score_drift(scored(spark, source_dir))
+
+
+ACCOUNT_REVIEW_QUEUE_SQL = f"""
+WITH s AS ({SCORED_SQL}),
+a AS (SELECT s.*, p.accountNumber FROM s JOIN (SELECT DISTINCT eventId, accountNumber FROM (
+        SELECT eventId, accountNumber, row_number() OVER (PARTITION BY eventId ORDER BY transactionTime, accountNumber) AS rn
+        FROM payments) WHERE rn = 1) p ON p.eventId = s.eventId),
+b AS (SELECT *, row_number() OVER (PARTITION BY period, accountNumber ORDER BY score DESC, transactionTime DESC, eventId DESC) AS rb,
+             count(*) OVER (PARTITION BY period, accountNumber) AS account_rows FROM a),
+q AS (SELECT *, row_number() OVER (PARTITION BY period ORDER BY score DESC, transactionTime DESC, eventId DESC) AS rk
+      FROM b WHERE rb = 1)
+SELECT period, CAST(rk AS INTEGER) AS rank, accountNumber, eventId, score, fraud, CAST(account_rows AS BIGINT) AS account_rows
+FROM q WHERE rk <= {K}
+"""
+
+
+def account_review_queue(spark: SparkSession, source_dir: str, k: int = K) -> DataFrame:
+    """Per month the k best-scored accounts, each with its best-scored payment.
+
+    A burst of high scores on one card takes one review slot instead of many;
+    ``account_rows`` tells the reviewer how many scored payments the account had.
+    """
+    inp = Inputs(spark, source_dir)
+    accounts = inp.payments.groupBy("eventId").agg(
+        F.min(F.struct("transactionTime", "accountNumber")).alias("_a")).select("eventId", "_a.accountNumber")
+    rows = scored(spark, source_dir).join(accounts, "eventId")
+    return review.account_queue(rows, k).select("period", "rank", "accountNumber", "eventId", "score", "fraud",
+                                                "account_rows")
