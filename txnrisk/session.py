@@ -12,15 +12,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write result tables and checkpoints below it so that work survives the
-    loss of an executor. There is no fallback to a machine-local folder: a job
-    that needs it fails with a clear message when the setting is missing.
+    loss of an executor. When the setting is missing, the session's warehouse
+    location (where Spark keeps managed tables) is used instead; there is no
+    fallback to a machine-local temporary folder.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        d = spark.conf.get("spark.sql.warehouse.dir") + "/txnrisk-work"
     return d.rstrip("/")
 
 
