@@ -97,7 +97,3 @@ def encoder_vocabulary(encoder: PipelineModel) -> list[str]:
         else:
             names.extend(f"{c}={v}" for v in labels[c])
     return names
-
-
-def drop_encoding_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*[f"_{c}_idx" for c in CATEGORICAL], *[f"_{c}_vec" for c in CATEGORICAL])

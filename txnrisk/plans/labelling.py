@@ -10,7 +10,6 @@ from txnrisk.operators.ordering import time_position
 from txnrisk.plans.inputs import Inputs
 from txnrisk.session import table_dir
 from txnrisk.sources.sinks import write_table
-from txnrisk.sources.tables import PAYMENT_COLUMNS
 
 LABELLED_SQL = """
 SELECT p.*, r.reportedTime, r.reportedTime IS NOT NULL AS fraudCase
@@ -92,8 +91,6 @@ def select_features(spark: SparkSession, source_dir: str) -> DataFrame:
                           "posEntryMode", "transactionAmount", "availableCash", "fraudCase")
 
 
-COLUMN_ORDER = PAYMENT_COLUMNS
-
 
 def _features_positioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return time_position(Inputs(spark, source_dir).labelled)

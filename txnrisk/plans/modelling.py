@@ -9,7 +9,6 @@ would otherwise recompute and lets the job survive the loss of an executor.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
@@ -335,7 +334,3 @@ def forest_hyperparameter_search(spark: SparkSession, source_dir: str, output_di
             for d, t, m, s in scores]
     return spark.createDataFrame(rows, "depth int, trees int, cv_mean double, cv_std double, chosen boolean, "
                                        "validation_balanced_accuracy double")
-
-
-def model_note(info: dict) -> str:
-    return json.dumps(info, sort_keys=True)

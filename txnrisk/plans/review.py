@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions import utc_month
 from txnrisk.operators import review, roc, scoring
 from txnrisk.plans.inputs import Inputs
 from txnrisk.session import table_dir

@@ -77,14 +77,21 @@ def read_score_feed(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, SCORE_FEED_SCHEMA)
 
 
+CSV_CODE_COLUMNS = ("mcc", "merchantCountry", "posEntryMode")
+
+
 def _read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # Every field is read as text under its header name, then cast by name:
     # no schema inference, and no dependence on the column order of the file.
+    # Integer codes are read as numbers would be, so '05' and '5' are one code.
+    from txnrisk.functions import normalise_code
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
         c = F.when(c.isin("NA", ""), F.lit(None).cast("string")).otherwise(c)
+        if f.name in CSV_CODE_COLUMNS:
+            c = normalise_code(c)
         if isinstance(f.dataType, TimestampType):
             c = F.to_timestamp(c)
         elif isinstance(f.dataType, LongType):
