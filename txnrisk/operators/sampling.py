@@ -5,23 +5,27 @@ partitioning. Here every row gets a uniform value from a seeded hash of its key,
 and a sample is the rows with the smallest values, so sizes are exact and a
 rerun (or the recomputation of a lost partition) picks the same rows.
 
-To keep the ranking small, rows are first filtered by a cut that holds the
-quota with a wide margin; a group whose survivors fall short, which is
-vanishingly rare, is redone without the cut, so the result is always exact.
+One pass counts each group's hash values in 1024 equal bins. That gives the
+group sizes, hence the quotas, and for each group the lowest bin edge below
+which at least its quota of rows lies. A second pass keeps only rows under
+their group's edge and numbers them, so the ranking shuffle carries about the
+quota plus one bin of rows per group.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from txnrisk.operators.ordering import ordered_positions
 
 HASH_BUCKETS = 1 << 24
+HIST_BINS = 1024
 
 
 def uniform_hash(seed: int, purpose: str, *cols: Column) -> Column:
@@ -30,45 +34,36 @@ def uniform_hash(seed: int, purpose: str, *cols: Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") * F.lit(2.0 ** -53)
 
 
-def _cut(quota: int, size: int) -> float:
-    if quota <= 0:
-        return 0.0
-    if size <= 0:
-        return 1.0
-    return min(1.0, (quota + 10.0 * math.sqrt(quota) + 100.0) / size)
-
-
 def smallest_by_hash(df: DataFrame, group_cols: list[str], u_col: str, tiebreak: list[str],
-                     quotas: dict[tuple, int], sizes: dict[tuple, int]) -> DataFrame:
-    """Per group, the ``quotas[group]`` rows with the smallest ``u_col``.
+                     quotas_of: Callable[[dict[tuple, int]], dict[tuple, int]]) -> DataFrame:
+    """Per group, the ``quota`` rows with the smallest ``u_col`` (ties by ``tiebreak``).
 
-    ``sizes`` holds each group's row count; groups missing from ``quotas`` take
-    no rows. The per-group plan is a table of at most one row per group and is
-    broadcast.
+    ``quotas_of`` maps the group sizes {group: rows} to {group: quota}; groups
+    without a quota take no rows.
     """
     spark = df.sparkSession
-    groups = [g for g in quotas if quotas[g] > 0]
-    if not groups:
-        return df.limit(0)
-    schema = df.select(*group_cols).schema
-    plan_schema = StructType(schema.fields + [StructField("_quota", LongType()),
-                                               StructField("_cut", DoubleType())])
-
-    def plan(full: set[tuple]) -> DataFrame:
-        rows = [(*g, int(quotas[g]), 1.0 if g in full else _cut(quotas[g], sizes.get(g, 0)))
-                for g in groups]
-        return F.broadcast(spark.createDataFrame(rows, plan_schema))
-
-    full: set[tuple] = set()
-    while True:
-        kept = df.join(plan(full), group_cols).where(F.col(u_col) < F.col("_cut"))
-        counts = {tuple(r[c] for c in group_cols): r["n"]
-                  for r in kept.groupBy(*group_cols).agg(F.count("*").alias("n")).collect()}
-        short = {g for g in groups if g not in full and counts.get(g, 0) < quotas[g]
-                 and counts.get(g, 0) < sizes.get(g, 0)}
-        if not short:
-            break
-        full |= short
+    hist = (df.groupBy(*group_cols, F.floor(F.col(u_col) * F.lit(HIST_BINS)).cast("int").alias("_hb"))
+            .agg(F.count("*").alias("_hn")).cache())
+    try:
+        sizes = {tuple(r[c] for c in group_cols): r["n"]
+                 for r in hist.groupBy(*group_cols).agg(F.sum("_hn").alias("n")).collect()}
+        quotas = {g: q for g, q in quotas_of(sizes).items() if q > 0}
+        if not quotas:
+            return df.limit(0)
+        schema = StructType(df.select(*group_cols).schema.fields + [StructField("_quota", LongType())])
+        quota_df = F.broadcast(spark.createDataFrame([(*g, int(q)) for g, q in quotas.items()], schema))
+        # Running counts over at most HIST_BINS rows per group.
+        w = Window.partitionBy(*group_cols).orderBy("_hb").rowsBetween(Window.unboundedPreceding, 0)
+        cum = hist.join(quota_df, group_cols).withColumn("_cum", F.sum("_hn").over(w))
+        edges = (cum.where(F.col("_cum") >= F.col("_quota")).groupBy(*group_cols, "_quota")
+                 .agg(((F.min("_hb") + 1) / F.lit(float(HIST_BINS))).alias("_cut")))
+        plan_rows = edges.collect()
+    finally:
+        hist.unpersist()
+    plan_schema = StructType(schema.fields + [StructField("_cut", DoubleType())])
+    plan = F.broadcast(spark.createDataFrame(
+        [(*[r[c] for c in group_cols], r["_quota"], float(r["_cut"])) for r in plan_rows], plan_schema))
+    kept = df.join(plan, group_cols).where(F.col(u_col) < F.col("_cut"))
     bucket = F.floor(F.col(u_col) * F.lit(HASH_BUCKETS)).cast("bigint")
     order = [F.col(u_col).asc()] + [F.col(c).asc() for c in tiebreak]
     ranked = ordered_positions(kept, order, bucket, partition_by=group_cols, pos_col="_rank")
@@ -101,11 +96,13 @@ def holdout_quotas(counts: dict, test_size: float = 0.2) -> tuple[int, dict]:
 def stratified_holdout(df: DataFrame, label: str = "fraudCase", key: str = "pos",
                        test_size: float = 0.2, seed: int = 0, split_col: str = "split") -> DataFrame:
     """Add ``split`` = 'holdout' for an exact stratified share of rows, else 'train'."""
-    counts = class_counts(df, label)
-    _, quota = holdout_quotas(counts, test_size)
     u = df.withColumn("_u", uniform_hash(seed, "holdout", F.col(key)))
-    picked = smallest_by_hash(u, [label], "_u", [key], {(c,): q for c, q in quota.items()},
-                              {(c,): k for c, k in counts.items()})
+
+    def quotas(sizes):
+        _, quota = holdout_quotas({g[0]: n for g, n in sizes.items()}, test_size)
+        return {(c,): q for c, q in quota.items()}
+
+    picked = smallest_by_hash(u, [label], "_u", [key], quotas)
     marks = picked.select(key).withColumn("_held", F.lit(True))
     return (u.join(marks, key, "left")
             .withColumn(split_col, F.when(F.col("_held"), F.lit("holdout")).otherwise(F.lit("train")))
@@ -114,14 +111,15 @@ def stratified_holdout(df: DataFrame, label: str = "fraudCase", key: str = "pos"
 
 def undersample(df: DataFrame, label: str = "fraudCase", key: str = "pos", seed: int = 0) -> DataFrame:
     """Every row of the smaller class and as many rows of the larger, drawn without replacement."""
-    counts = class_counts(df, label)
-    if len(counts) < 2:
-        return df.limit(0)
-    small = min(counts.values())
     u = df.withColumn("_u", uniform_hash(seed, "undersample", F.col(key)))
-    picked = smallest_by_hash(u, [label], "_u", [key], {(c,): small for c in counts},
-                              {(c,): k for c, k in counts.items()})
-    return picked.drop("_u")
+
+    def quotas(sizes):
+        if len(sizes) < 2:
+            return {}
+        small = min(sizes.values())
+        return {g: small for g in sizes}
+
+    return smallest_by_hash(u, [label], "_u", [key], quotas).drop("_u")
 
 
 def fold_sizes(n: int, offset: int, folds: int = 5) -> list[int]:
@@ -161,20 +159,12 @@ def random_samples(df: DataFrame, group_col: str, key: str, k: int = 400, trials
 
     The seed restarts for every group; trials draw independently.
     """
-    sizes = {(r[group_col],): r["n"]
-             for r in df.groupBy(group_col).agg(F.count("*").alias("n")).collect()
-             if r[group_col] is not None}
-    quotas, group_sizes = {}, {}
-    for (g,), n in sizes.items():
-        for t in range(trials):
-            quotas[(g, t)] = min(k, n)
-            group_sizes[(g, t)] = n
-    if not quotas:
-        return df.limit(0).withColumn(trial_col, F.lit(0))
-    # The expansion is pipelined with the per-group cut that follows it, so only
-    # about trials * (k + margin) rows per group reach the ranking shuffle.
     expanded = (df.where(F.col(group_col).isNotNull())
                 .withColumn(trial_col, F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
                 .withColumn("_u", uniform_hash(seed, purpose, F.col(trial_col), F.col(key))))
-    picked = smallest_by_hash(expanded, [group_col, trial_col], "_u", [key], quotas, group_sizes)
+
+    def quotas(sizes):
+        return {g: min(k, n) for g, n in sizes.items()}
+
+    picked = smallest_by_hash(expanded, [group_col, trial_col], "_u", [key], quotas)
     return picked.drop("_u")
