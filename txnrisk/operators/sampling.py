@@ -5,11 +5,14 @@ partitioning. Here every row gets a uniform value from a seeded hash of its key,
 and a sample is the rows with the smallest values, so sizes are exact and a
 rerun (or the recomputation of a lost partition) picks the same rows.
 
-One pass counts each group's hash values in 1024 equal bins. That gives the
-group sizes, hence the quotas, and for each group the lowest bin edge below
-which at least its quota of rows lies. A second pass keeps only rows under
-their group's edge and numbers them, so the ranking shuffle carries about the
-quota plus one bin of rows per group.
+One pass counts each group's hash values in bins: B equal bins above 1/B and
+halving bins below it (about fifty in all when B is 1). That gives the group
+sizes, hence the quotas, and for each group the lowest bin edge below which at
+least its quota of rows lies. Few groups with large quotas use B = 1024 for a
+tight edge; many groups with small quotas use B = 1, which keeps the
+histogram small and the edge within twice the quota. A second pass keeps only rows under
+their group's edge and checkpoints them; numbering those rows then carries
+about the quota plus one bin of rows per group.
 """
 
 from __future__ import annotations
@@ -23,9 +26,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from txnrisk.operators.ordering import ordered_positions
+from txnrisk.session import ensure_checkpoint_dir
 
 HASH_BUCKETS = 1 << 24
-HIST_BINS = 1024
+MAX_HALVINGS = 60
+
+
+def _hist_bin(u: Column, uniform_bins: int) -> Column:
+    """Bin of u: floor(u * B) for u >= 1/B; below, -1, -2, ... for each halving."""
+    b0 = int(math.log2(uniform_bins))
+    # u in [2^-(L+1), 2^-L) has level L.
+    level = F.least(F.coalesce(F.ceil(-F.log2(u)) - 1, F.lit(MAX_HALVINGS)), F.lit(MAX_HALVINGS))
+    return F.when(u >= F.lit(1.0 / uniform_bins), F.floor(u * F.lit(uniform_bins))) \
+        .otherwise(-(level - F.lit(b0) + 1)).cast("int")
+
+
+def _bin_upper_edge(b: Column, uniform_bins: int) -> Column:
+    b0 = int(math.log2(uniform_bins))
+    # A halving bin's edge gets a relative margin of 1e-9 against rounding in log2.
+    return F.when(b >= 0, (b + 1) / F.lit(float(uniform_bins))) \
+        .otherwise(F.pow(F.lit(2.0), -(F.lit(b0 - 1) - b)) * F.lit(1.0 + 1e-9))
 
 
 def uniform_hash(seed: int, purpose: str, *cols: Column) -> Column:
@@ -35,14 +55,15 @@ def uniform_hash(seed: int, purpose: str, *cols: Column) -> Column:
 
 
 def smallest_by_hash(df: DataFrame, group_cols: list[str], u_col: str, tiebreak: list[str],
-                     quotas_of: Callable[[dict[tuple, int]], dict[tuple, int]]) -> DataFrame:
+                     quotas_of: Callable[[dict[tuple, int]], dict[tuple, int]],
+                     uniform_bins: int = 1024) -> DataFrame:
     """Per group, the ``quota`` rows with the smallest ``u_col`` (ties by ``tiebreak``).
 
     ``quotas_of`` maps the group sizes {group: rows} to {group: quota}; groups
-    without a quota take no rows.
+    without a quota take no rows. ``uniform_bins`` must be a power of two.
     """
     spark = df.sparkSession
-    hist = (df.groupBy(*group_cols, F.floor(F.col(u_col) * F.lit(HIST_BINS)).cast("int").alias("_hb"))
+    hist = (df.groupBy(*group_cols, _hist_bin(F.col(u_col), uniform_bins).alias("_hb"))
             .agg(F.count("*").alias("_hn")).cache())
     try:
         sizes = {tuple(r[c] for c in group_cols): r["n"]
@@ -52,18 +73,21 @@ def smallest_by_hash(df: DataFrame, group_cols: list[str], u_col: str, tiebreak:
             return df.limit(0)
         schema = StructType(df.select(*group_cols).schema.fields + [StructField("_quota", LongType())])
         quota_df = F.broadcast(spark.createDataFrame([(*g, int(q)) for g, q in quotas.items()], schema))
-        # Running counts over at most HIST_BINS rows per group.
+        # Running counts over the histogram: one row per group and bin.
         w = Window.partitionBy(*group_cols).orderBy("_hb").rowsBetween(Window.unboundedPreceding, 0)
         cum = hist.join(quota_df, group_cols).withColumn("_cum", F.sum("_hn").over(w))
         edges = (cum.where(F.col("_cum") >= F.col("_quota")).groupBy(*group_cols, "_quota")
-                 .agg(((F.min("_hb") + 1) / F.lit(float(HIST_BINS))).alias("_cut")))
+                 .agg(_bin_upper_edge(F.min("_hb"), uniform_bins).alias("_cut")))
         plan_rows = edges.collect()
     finally:
         hist.unpersist()
     plan_schema = StructType(schema.fields + [StructField("_cut", DoubleType())])
     plan = F.broadcast(spark.createDataFrame(
         [(*[r[c] for c in group_cols], r["_quota"], float(r["_cut"])) for r in plan_rows], plan_schema))
-    kept = df.join(plan, group_cols).where(F.col(u_col) < F.col("_cut"))
+    # The kept rows are about the quotas plus one bin per group; checkpointing
+    # them cuts the lineage so the ranking below does not recompute the input.
+    ensure_checkpoint_dir(spark)
+    kept = df.join(plan, group_cols).where(F.col(u_col) < F.col("_cut")).checkpoint(eager=True)
     bucket = F.floor(F.col(u_col) * F.lit(HASH_BUCKETS)).cast("bigint")
     order = [F.col(u_col).asc()] + [F.col(c).asc() for c in tiebreak]
     ranked = ordered_positions(kept, order, bucket, partition_by=group_cols, pos_col="_rank")
@@ -166,5 +190,5 @@ def random_samples(df: DataFrame, group_col: str, key: str, k: int = 400, trials
     def quotas(sizes):
         return {g: min(k, n) for g, n in sizes.items()}
 
-    picked = smallest_by_hash(expanded, [group_col, trial_col], "_u", [key], quotas)
+    picked = smallest_by_hash(expanded, [group_col, trial_col], "_u", [key], quotas, uniform_bins=1)
     return picked.drop("_u")
