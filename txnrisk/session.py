@@ -47,3 +47,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
+def recommended_settings(input_bytes: int, total_cores: int,
+                         partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``total_cores`` cores.
+
+    Shuffle partitions are chosen so that each holds about ``partition_bytes``
+    of input (at least two per core); adaptive execution then merges small
+    partitions and splits skewed ones at run time.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+    }
