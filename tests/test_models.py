@@ -52,3 +52,24 @@ def test_unseen_level_scores_like_zero_slots(spark, prepared):
     nz = {prepared.vocabulary[i] for i in vec.indices}
     assert nz == {"transactionAmount", "availableCash"}
     assert row is not None
+
+
+def test_cross_validation_outputs(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    cv = modelling.cross_validate_forest(spark, folder, output_dir=None).toPandas()
+    assert sorted(cv.fold) == [0, 1, 2, 3, 4]
+    train_rows = int(cv.test_rows.sum())
+    assert ((cv.fit_rows + cv.test_rows) == train_rows).all()
+    for c in ("train_balanced_accuracy", "test_balanced_accuracy"):
+        assert cv[c].between(0, 1).all()
+    summary = modelling.fold_metric_summary(spark, folder).toPandas()
+    assert len(summary) == 8 and (summary.n_folds == 5).all()
+    assert ((summary["min"] <= summary["mean"] + 1e-12) & (summary["mean"] <= summary["max"] + 1e-12)).all()
+    assert (summary["std"] >= 0).all() and summary["mean"].between(0, 1).all()
+
+
+def test_feature_importance_sums_to_one(spark, data_root):
+    imp = modelling.forest_feature_importance(spark, f"{data_root}/sf0.01").toPandas()
+    assert abs(imp.importance.sum() - 1.0) < 1e-6
+    assert (imp.importance >= 0).all()
+    assert sorted(imp["rank"]) == list(range(1, len(imp) + 1))

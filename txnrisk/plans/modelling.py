@@ -9,6 +9,7 @@ would otherwise recompute and lets the job survive the loss of an executor.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
@@ -282,11 +283,15 @@ def _leaderboard(spark: SparkSession, source_dir: str, output_dir: str | None, n
                  specs: list[models.ClassifierSpec], metrics: list[str], folds: int = 5) -> DataFrame:
     prep = prepare(spark, source_dir)
     train = _train_with_folds(prep, folds)
-    rows = []
-    for spec in specs:
+
+    def board(spec):
         long = _cv_long(spec, prep, train, metrics, folds)
-        rows += selection.metric_summary(long, ["model", "dataset", "metric"]).select(
+        return selection.metric_summary(long, ["model", "dataset", "metric"]).select(
             "model", "dataset", "metric", "mean", "std").collect()
+
+    # The models' fold fits are independent small jobs; run the models side by side.
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        rows = [r for part in pool.map(board, specs) for r in part]
     train.unpersist()
     board = spark.createDataFrame(rows, "model string, dataset string, metric string, mean double, std double")
     path = write_table(board.coalesce(1), table_dir(spark, name, output_dir, source_dir))
@@ -313,15 +318,17 @@ def forest_hyperparameter_search(spark: SparkSession, source_dir: str, output_di
     """Grid search of forest depth and size by cross-validated balanced accuracy; refit the best."""
     prep = prepare(spark, source_dir)
     train = _train_with_folds(prep, folds)
-    scores = []
-    for d in depths:
-        for t in trees:
-            spec = models.random_forest(trees=t, depth=d)
-            _, per_fold = selection.cross_validate(spec, train, None, folds)
-            vals = [r["balanced_accuracy"] for r in per_fold.select("balanced_accuracy").collect()]
-            mean = sum(vals) / len(vals)
-            std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
-            scores.append((d, t, mean, std))
+    def cv(candidate):
+        d, t = candidate
+        _, per_fold = selection.cross_validate(models.random_forest(trees=t, depth=d), train, None, folds)
+        vals = [r["balanced_accuracy"] for r in per_fold.select("balanced_accuracy").collect()]
+        mean = sum(vals) / len(vals)
+        std = (sum((v - mean) ** 2 for v in vals) / len(vals)) ** 0.5
+        return d, t, mean, std
+
+    grid = [(d, t) for d in depths for t in trees]
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        scores = list(pool.map(cv, grid))
     best = sorted(scores, key=lambda s: (-s[2], s[0], s[1]))[0]
     spec = models.random_forest(trees=best[1], depth=best[0])
     model, _ = fit_balanced(spec, prep.slice("train"))
