@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,9 +240,14 @@ def monthly_review_report(spark: SparkSession, source_dir: str, output_dir: str
 
     A rerun replaces only the periods it produces (dynamic partition overwrite).
     """
-    report = review.monthly_report(scored(spark, source_dir), k, trials, seed)
-    path = write_table(report, table_dir(spark, "monthly_review_report", output_dir, source_dir),
-                       partition_by=["period"], dynamic_partitions=True)
+    # The scored rows feed four aggregates; keep them for the duration of the write.
+    rows = scored(spark, source_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = review.monthly_report(rows, k, trials, seed)
+        path = write_table(report, table_dir(spark, "monthly_review_report", output_dir, source_dir),
+                           partition_by=["period"], dynamic_partitions=True)
+    finally:
+        rows.unpersist()
     # The schema is given so that the period folders read back as text.
     back = spark.read.schema(report.schema).parquet(path)
     return back.select(*report.columns)
