@@ -94,10 +94,6 @@ def smallest_by_hash(df: DataFrame, group_cols: list[str], u_col: str, tiebreak:
     return ranked.where(F.col("_rank") < F.col("_quota")).drop("_rank", "_quota", "_cut")
 
 
-def class_counts(df: DataFrame, label: str) -> dict:
-    return {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
-
-
 def holdout_quotas(counts: dict, test_size: float = 0.2) -> tuple[int, dict]:
     """Held-out rows per class: ceil(test_size * N) shared by largest remainder.
 
