@@ -62,10 +62,47 @@ def labelled_order() -> list[Column]:
             + [F.col(c).asc_nulls_last() for c in rest])
 
 
+COPY_CHUNK = 100_000
+
+
+def positions_of_copies(df: DataFrame, order: Sequence[Column], bucket: Column, pos_col: str = "pos",
+                        total_col: str | None = None) -> DataFrame:
+    """``ordered_positions`` for input whose identical rows may be very many.
+
+    Identical rows are collapsed first (map-side, so a hot group of copies
+    shrinks before any shuffle); distinct rows are numbered by the running sum
+    of copy counts along ``order``; each distinct row then expands back into its
+    copies with consecutive positions. Large copy groups are cut into chunks
+    that are spread over tasks before expanding, so no single task produces a
+    hot group's rows.
+    """
+    cols = df.columns
+    distinct = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    starts = running_sums(distinct, order, bucket, ["_copies"], inclusive=False, suffix="_before",
+                          totals=True)
+    if total_col:
+        starts = starts.withColumnRenamed("_copies_total", total_col)
+    chunks = (starts.withColumn("_chunk", F.explode(F.sequence(
+        F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(COPY_CHUNK)).cast("int"))))
+        .repartition(F.col("_chunk"), *[F.col(c) for c in cols]))
+    lo = F.col("_chunk") * F.lit(COPY_CHUNK)
+    hi = F.least(lo + F.lit(COPY_CHUNK), F.col("_copies")) - 1
+    rows = chunks.withColumn("_i", F.explode(F.sequence(lo, hi)))
+    out = rows.withColumn(pos_col, (F.col("_copies_before") + F.col("_i")).cast("bigint"))
+    keep = cols + [pos_col] + ([total_col] if total_col else [])
+    if total_col:
+        out = out.withColumn(total_col, F.col(total_col).cast("bigint"))
+    return out.select(*keep)
+
+
 def time_position(labelled: DataFrame, pos_col: str = "pos", total_col: str | None = None) -> DataFrame:
-    """Labelled rows with their global 0-based position in time order."""
-    return ordered_positions(labelled, labelled_order(), time_bucket(), pos_col=pos_col,
-                             total_col=total_col)
+    """Labelled rows with their global 0-based position in time order.
+
+    Exact copies of a payment (and of its report) are numbered as a group, so
+    a burst of re-sent rows never lands whole in one task.
+    """
+    return positions_of_copies(labelled, labelled_order(), time_bucket(), pos_col=pos_col,
+                               total_col=total_col)
 
 
 SPLITS = ("train", "validation", "test1", "test2")
@@ -126,19 +163,22 @@ def sort_by_time(df: DataFrame, time_col: str, key: str = "eventId", seq_col: st
 
 def running_sums(df: DataFrame, order: Sequence[Column], bucket: Column, cols: Sequence[str],
                  partition_by: Sequence[str] = (), inclusive: bool = True,
-                 suffix: str = "_cum") -> DataFrame:
+                 suffix: str = "_cum", totals: bool = False) -> DataFrame:
     """Add, for each of ``cols``, its running sum along ``order`` within each group.
 
     Works like ``ordered_positions``: bucket totals are summed over the small
     bucket table and added to running sums within each bucket. With
-    ``inclusive`` False the row's own value is left out.
+    ``inclusive`` False the row's own value is left out. With ``totals`` each
+    column's group total is added as ``<col>_total``.
     """
     keys = list(partition_by)
     b = df.withColumn("_bkt", bucket)
-    totals = b.groupBy(*keys, "_bkt").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
+    bucket_totals = b.groupBy(*keys, "_bkt").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bkt", *[
-        F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_bo_{c}") for c in cols])
+    group = Window.partitionBy(*keys)
+    offsets = bucket_totals.select(*keys, "_bkt", *[
+        F.coalesce(F.sum(f"_bt_{c}").over(before), F.lit(0)).alias(f"_bo_{c}") for c in cols], *[
+        F.sum(f"_bt_{c}").over(group).alias(f"{c}_total") for c in cols if totals])
     within = (Window.partitionBy(*keys, "_bkt").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     ranked = b.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"_bw_{c}") for c in cols])
