@@ -51,3 +51,37 @@ def test_threshold_recall_at_least_queue_detection(spark, data_root):
     for p, row in det.iterrows():
         if row["frauds"] > 0:
             assert 100 * met.loc[p, "recall"] >= row["detection_rate"] - 1e-9
+
+
+crowded_strategy = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 3), st.integers(0, 10 ** 6),
+                                      st.sampled_from(["x", "y", None])), min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=crowded_strategy, bucket_rows=st.sampled_from([1, 3, 10 ** 6]))
+def test_split_buckets_match_brute_force(spark, rows, bucket_rows):
+    # Few distinct values crowd every bucket; tiny limits force the split path.
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "rid int, g string, v int, w int, k string")
+    order = [F.col("v").asc(), F.col("w").asc(), F.col("k").asc_nulls_last(), F.col("rid").asc()]
+    fine = F.struct(F.col("v").alias("v"), F.col("w").alias("w"), F.col("k").isNull().alias("n"),
+                    F.coalesce(F.col("k"), F.lit("")))
+    out = ordered_positions(df, order, F.floor(F.col("v") / 2), partition_by=["g"], pos_col="pos",
+                            fine=fine, bucket_rows=bucket_rows).toPandas()
+    pdf = pd.DataFrame([(i, *r) for i, r in enumerate(rows)], columns=["rid", "g", "v", "w", "k"])
+    pdf["kn"] = pdf.k.isna()
+    pdf = pdf.sort_values(["g", "v", "w", "kn", "k", "rid"])
+    pdf["pos"] = pdf.groupby("g").cumcount()
+    assert dict(zip(out.rid, out.pos)) == dict(zip(pdf.rid, pdf.pos))
+    sums = running_sums(df, order, F.floor(F.col("v") / 2), ["w"], partition_by=["g"], fine=fine,
+                        bucket_rows=bucket_rows).toPandas()
+    pdf["w_cum"] = pdf.groupby("g").w.cumsum()
+    assert dict(zip(sums.rid, sums.w_cum)) == dict(zip(pdf.rid, pdf.w_cum))
+
+
+def test_time_position_with_split_minutes(spark, data_root):
+    from txnrisk.operators.ordering import time_position
+    from txnrisk.plans.inputs import Inputs
+    labelled = Inputs(spark, f"{data_root}/sf0.001").labelled
+    plain = time_position(labelled).select("eventId", "pos").toPandas()
+    split = time_position(labelled, bucket_rows=1).select("eventId", "pos").toPandas()
+    assert sorted(zip(plain.pos, plain.eventId)) == sorted(zip(split.pos, split.eventId))

@@ -21,17 +21,48 @@ from txnrisk.sources.tables import PAYMENT_COLUMNS
 # Width of a time bucket: one minute keeps the bucket table under 600k rows a year.
 TIME_BUCKET_MICROS = 60_000_000
 
+# A bucket holding more rows than the larger of BUCKET_ROWS and 1/MAX_HOT_BUCKETS of
+# the input is split by a finer key. The second bound caps the number of hot
+# buckets, so the table of hot buckets is small enough to broadcast at any scale.
+BUCKET_ROWS = 2_000_000
+MAX_HOT_BUCKETS = 100_000
+
+
+def bucketed(df: DataFrame, bucket: Column, fine: Column | None = None, partition_by: Sequence[str] = (),
+             bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Add ``_bkt``: ``bucket``, refined by ``fine`` inside buckets that hold too many rows.
+
+    A burst (one minute holding a third of all payments, say) would otherwise be
+    numbered in a single task. ``fine`` must never decrease along the order
+    within a bucket and must not be null. Rows of ordinary buckets get a null
+    refinement, so the bucket table stays as small as before.
+    """
+    keys = list(partition_by)
+    b = df.withColumn("_bkt", bucket)
+    if fine is None:
+        return b
+    counts = b.groupBy(*keys, "_bkt").agg(F.count("*").alias("_bn"))
+    limit = F.greatest(F.lit(bucket_rows), F.sum("_bn").over(Window.partitionBy()) / F.lit(MAX_HOT_BUCKETS))
+    # At most MAX_HOT_BUCKETS rows by the limit above.
+    hot = (counts.withColumn("_limit", limit).where(F.col("_bn") > F.col("_limit"))
+           .select(*keys, "_bkt", F.lit(True).alias("_hot")))
+    split = b.join(F.broadcast(hot), [*keys, "_bkt"], "left")
+    return split.withColumn("_bkt", F.struct(F.col("_bkt").alias("b"), F.when(F.col("_hot"), fine).alias("f"))
+                            ).drop("_hot")
+
 
 def ordered_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
                       partition_by: Sequence[str] = (), pos_col: str = "pos",
-                      total_col: str | None = None) -> DataFrame:
+                      total_col: str | None = None, fine: Column | None = None,
+                      bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add a 0-based position in ``order`` within each ``partition_by`` group.
 
     ``bucket`` must never decrease along ``order`` within a group. With
-    ``total_col`` the group's row count is added as well.
+    ``total_col`` the group's row count is added as well. With ``fine``,
+    buckets over ``bucket_rows`` rows are split (see ``bucketed``).
     """
     keys = list(partition_by)
-    b = df.withColumn("_bkt", bucket)
+    b = bucketed(df, bucket, fine, keys, bucket_rows)
     counts = b.groupBy(*keys, "_bkt").agg(F.count("*").alias("_bn"))
     # Windows over the bucket table only: one row per (group, bucket).
     running = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
@@ -66,7 +97,8 @@ COPY_CHUNK = 100_000
 
 
 def positions_of_copies(df: DataFrame, order: Sequence[Column], bucket: Column, pos_col: str = "pos",
-                        total_col: str | None = None) -> DataFrame:
+                        total_col: str | None = None, fine: Column | None = None,
+                        bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``ordered_positions`` for input whose identical rows may be very many.
 
     Identical rows are collapsed first (map-side, so a hot group of copies
@@ -74,17 +106,18 @@ def positions_of_copies(df: DataFrame, order: Sequence[Column], bucket: Column,
     of copy counts along ``order``; each distinct row then expands back into its
     copies with consecutive positions. Large copy groups are cut into chunks
     that are spread over tasks before expanding, so no single task produces a
-    hot group's rows.
+    hot group's rows. ``fine`` splits buckets of many distinct rows, as in
+    ``ordered_positions``.
     """
     cols = df.columns
     distinct = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
     starts = running_sums(distinct, order, bucket, ["_copies"], inclusive=False, suffix="_before",
-                          totals=True)
+                          totals=True, fine=fine, bucket_rows=bucket_rows)
     if total_col:
         starts = starts.withColumnRenamed("_copies_total", total_col)
     chunks = (starts.withColumn("_chunk", F.explode(F.sequence(
         F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(COPY_CHUNK)).cast("int"))))
-        .repartition(F.col("_chunk"), *[F.col(c) for c in cols]))
+        .repartition(F.col("_chunk"), F.col("_copies_before")))
     lo = F.col("_chunk") * F.lit(COPY_CHUNK)
     hi = F.least(lo + F.lit(COPY_CHUNK), F.col("_copies")) - 1
     rows = chunks.withColumn("_i", F.explode(F.sequence(lo, hi)))
@@ -95,14 +128,24 @@ def positions_of_copies(df: DataFrame, order: Sequence[Column], bucket: Column,
     return out.select(*keep)
 
 
-def time_position(labelled: DataFrame, pos_col: str = "pos", total_col: str | None = None) -> DataFrame:
+def time_fine(time_col: str = "transactionTime", key: str = "eventId") -> Column:
+    """Finer key inside a crowded minute: the exact time, then the first two characters of the id.
+
+    It never decreases along an order by time and then id.
+    """
+    return F.struct(F.unix_micros(F.col(time_col)).alias("t"), F.substring(F.col(key), 1, 2).alias("k"))
+
+
+def time_position(labelled: DataFrame, pos_col: str = "pos", total_col: str | None = None,
+                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Labelled rows with their global 0-based position in time order.
 
     Exact copies of a payment (and of its report) are numbered as a group, so
-    a burst of re-sent rows never lands whole in one task.
+    a burst of re-sent rows never lands whole in one task; a minute crowded
+    with distinct payments is split by exact time and id prefix.
     """
     return positions_of_copies(labelled, labelled_order(), time_bucket(), pos_col=pos_col,
-                               total_col=total_col)
+                               total_col=total_col, fine=time_fine(), bucket_rows=bucket_rows)
 
 
 SPLITS = ("train", "validation", "test1", "test2")
@@ -142,7 +185,8 @@ def split_sizes(labelled: DataFrame, periods: int = 12) -> DataFrame:
         & ((F.col("train") + F.col("validation")) == F.col("full_train")))
 
 
-def sort_by_time(df: DataFrame, time_col: str, key: str = "eventId", seq_col: str = "seq") -> DataFrame:
+def sort_by_time(df: DataFrame, time_col: str, key: str = "eventId", seq_col: str = "seq",
+                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """1-based sequence number in order of time (nulls last), then key, then the other columns.
 
     Rows without a time are bucketed by the first characters of their key, so
@@ -157,22 +201,29 @@ def sort_by_time(df: DataFrame, time_col: str, key: str = "eventId", seq_col: st
         F.coalesce(time_bucket(time_col), F.lit(0).cast("bigint")).alias("t"),
         F.when(no_time, F.coalesce(F.substring(F.col(key), 1, 3), F.lit(""))).otherwise(F.lit("")).alias("k"),
     )
-    out = ordered_positions(df, order, bucket, pos_col=seq_col)
+    # Inside a crowded bucket: the exact time, then the key's first two characters,
+    # null keys last (rows without a time have a constant time here).
+    fine = F.struct(F.coalesce(F.unix_micros(F.col(time_col)), F.lit(0).cast("bigint")).alias("t"),
+                    F.col(key).isNull().alias("n"),
+                    F.coalesce(F.substring(F.col(key), 1, 2), F.lit("")).alias("k"))
+    out = ordered_positions(df, order, bucket, pos_col=seq_col, fine=fine, bucket_rows=bucket_rows)
     return out.withColumn(seq_col, F.col(seq_col) + 1)
 
 
 def running_sums(df: DataFrame, order: Sequence[Column], bucket: Column, cols: Sequence[str],
                  partition_by: Sequence[str] = (), inclusive: bool = True,
-                 suffix: str = "_cum", totals: bool = False) -> DataFrame:
+                 suffix: str = "_cum", totals: bool = False, fine: Column | None = None,
+                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add, for each of ``cols``, its running sum along ``order`` within each group.
 
     Works like ``ordered_positions``: bucket totals are summed over the small
     bucket table and added to running sums within each bucket. With
     ``inclusive`` False the row's own value is left out. With ``totals`` each
-    column's group total is added as ``<col>_total``.
+    column's group total is added as ``<col>_total``. With ``fine``, buckets
+    over ``bucket_rows`` rows are split (see ``bucketed``).
     """
     keys = list(partition_by)
-    b = df.withColumn("_bkt", bucket)
+    b = bucketed(df, bucket, fine, keys, bucket_rows)
     bucket_totals = b.groupBy(*keys, "_bkt").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     group = Window.partitionBy(*keys)
