@@ -85,3 +85,15 @@ def test_time_position_with_split_minutes(spark, data_root):
     plain = time_position(labelled).select("eventId", "pos").toPandas()
     split = time_position(labelled, bucket_rows=1).select("eventId", "pos").toPandas()
     assert sorted(zip(plain.pos, plain.eventId)) == sorted(zip(split.pos, split.eventId))
+
+
+def test_sort_by_time_with_split_buckets(spark, data_root):
+    from txnrisk.operators.ordering import sort_by_time
+    from txnrisk.plans.inputs import Inputs
+    payments = Inputs(spark, f"{data_root}/odd").payments
+    plain = sort_by_time(payments, "transactionTime").toPandas()
+    split = sort_by_time(payments, "transactionTime", bucket_rows=1).toPandas()
+    cols = list(plain.columns)
+    key = lambda df: sorted(map(tuple, df[cols].astype(str).values.tolist()))
+    assert key(plain) == key(split)
+    assert sorted(split.seq) == list(range(1, len(split) + 1))
