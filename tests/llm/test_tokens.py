@@ -25,7 +25,7 @@ def test_small_numbers_share_words():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text(st.sampled_from("ab'sé1.,! \n\t  \x1c<|>"), max_size=30), max_size=4))
+@given(st.lists(st.text(st.sampled_from("ab'sé1.,!²\0 \n\t  \x1c<|>"), max_size=30), max_size=4))
 def test_pieces_encode_like_whole_texts(texts):
     ids, sizes = ENCODER.encode(texts)
     want = [TOKENIZER.encode(t, add_special_tokens=False).ids for t in texts]

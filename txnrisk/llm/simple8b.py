@@ -32,15 +32,27 @@ def _selectors(widths: np.ndarray) -> np.ndarray:
     return best
 
 
+def _bits(numbers: np.ndarray) -> np.ndarray:
+    """Bits that each number needs."""
+    if len(numbers) and int(numbers.max()) < len(SMALL_BITS):
+        return SMALL_BITS[numbers]
+    return np.frexp(numbers.astype(np.float64))[1].astype(np.int8)
+
+
+SMALL_BITS = np.frexp(np.arange(1 << 16, dtype=np.float64))[1].astype(np.int8)
+
+
 def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words, offset of each block's first word and the end, exceptions) of unsigned 64-bit ``numbers``."""
+    """(words, offset of each block's first word and the end, exceptions) of unsigned ``numbers``."""
     n = len(numbers)
     blocks = -(-n // BLOCK)
-    padded = np.zeros((blocks, BLOCK + int(COUNTS[0])), np.uint64)
-    padded[:, :BLOCK].flat[:n] = numbers
-    best = _selectors(np.frexp(padded.astype(np.float64))[1].astype(np.int8))
+    if not n:
+        return np.zeros(0, np.uint64), np.zeros(1, np.int64), np.zeros(0, np.uint64)
+    widths = np.zeros(blocks * BLOCK, np.int8)
+    widths[:n] = _bits(numbers)
+    best = _selectors(np.pad(widths.reshape(blocks, BLOCK), ((0, 0), (0, int(COUNTS[0])))))
     lengths = np.full(blocks, BLOCK)
-    lengths[-1:] = n - BLOCK * (blocks - 1)
+    lengths[-1] = n - BLOCK * (blocks - 1)
     rows, at, steps = np.arange(blocks), np.zeros(blocks, np.int64), []
     while len(rows):
         chosen = best[rows, at]
@@ -48,22 +60,18 @@ def pack(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         at = at + COUNTS[chosen]
         more = at < lengths[rows]
         rows, at = rows[more], at[more]
-    sizes = np.zeros(blocks + 1, np.int64)
-    for rows, _, _ in steps:
-        sizes[rows + 1] += 1
-    offsets = np.cumsum(sizes)
-    words, exceptions = np.zeros(int(offsets[-1]), np.uint64), []
-    if steps:
-        place = np.concatenate([offsets[rows] + k for k, (rows, _, _) in enumerate(steps)])
-        rows, at, chosen = (np.concatenate(x) for x in zip(*steps))
-        for selector in np.unique(chosen).tolist():
-            own = chosen == selector
-            parts = padded[rows[own][:, None], at[own][:, None] + np.arange(COUNTS[selector])]
-            if selector == ESCAPE:
-                exceptions, parts = parts[:, 0], np.arange(len(parts), dtype=np.uint64)[:, None]
-            shifts = np.arange(COUNTS[selector], dtype=np.uint64) * WIDTHS[selector]
-            words[place[own]] = np.bitwise_or.reduce(parts << shifts, axis=1) | np.uint64(selector << 60)
-    return words, offsets, np.array(exceptions, np.uint64)
+    rows, at, chosen = (np.concatenate(x) for x in zip(*steps))
+    begins = rows * BLOCK + at
+    order = np.argsort(begins)
+    begins, chosen = begins[order], chosen[order].astype(np.int64)
+    offsets = np.append(np.searchsorted(begins, np.arange(blocks) * BLOCK), len(begins))
+    held = np.diff(np.append(begins, n))
+    numbers = numbers.astype(np.uint64)
+    escaped = begins[chosen == ESCAPE]
+    exceptions = numbers[escaped]
+    numbers[escaped] = np.arange(len(escaped))
+    shifts = (np.arange(n) - np.repeat(begins, held)).astype(np.uint64) * np.repeat(WIDTHS[chosen], held)
+    return np.bitwise_or.reduceat(numbers << shifts, begins) | (chosen.astype(np.uint64) << np.uint64(60)), offsets, exceptions
 
 
 def unpack(words: np.ndarray, offsets: np.ndarray, exceptions: np.ndarray, n: int) -> np.ndarray:

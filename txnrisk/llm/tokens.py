@@ -27,27 +27,33 @@ from txnrisk.session import scratch_dir
 
 END_ID = 2
 MAX_PIECES = 800_000
+PLAIN = re.compile(r" \S+").fullmatch
 RECORD = ("part int, before bigint, doc_id array<bigint>, n_tokens array<bigint>, "
           "words binary, block_offsets binary, exceptions binary")
 
 
 class Encoder:
-    """Encodes whole texts; what recurs between spaces is encoded once.
+    """Encodes whole texts; what recurs in them is encoded once.
 
-    A byte-level tokenizer never joins a space to the letter before it, so a
-    text may be cut there and its parts encoded on their own. Texts for any
-    other kind of tokenizer are encoded uncut.
+    A byte-level tokenizer never joins white space to what stands before it, nor
+    a full stop or comma to a letter or digit before it. A text may be cut at
+    these places and its pieces encoded on their own. Texts for any other kind
+    of tokenizer are encoded uncut.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps every core busy already
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             kind = json.load(f)
         before = kind.get("pre_tokenizer") or {}
         self.cuts = (kind.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex", True)
                      and not before.get("add_prefix_space")
-                     and not any(re.search(r"\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
+                     and not any(re.search(r"[\s.,]", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"]
                                  for t in kind.get("added_tokens", [])))
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # a character stands for a byte
         self._forget()
 
     def _forget(self) -> None:
@@ -60,38 +66,57 @@ class Encoder:
                 return place
 
         self.places, self.new = Places(), []
-        self.ids, self.ends, self.open = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, bool)
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.needs, self.offers = np.zeros(0, np.int8), np.zeros(0, np.int8)
+
+    def _encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and number of ids of pieces that begin with their only space, encoded as one text."""
+        text = "".join(pieces)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        begins = np.cumsum(self.token_bytes[ids]) - self.token_bytes[ids]
+        first = np.searchsorted(begins, np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 32))
+        return ids, np.diff(np.append(first, len(ids)))
 
     def _learn(self) -> None:
-        """Encode the pieces that were new; a piece after a space is known by what follows the space."""
-        texts = [p[0] if isinstance(p, tuple) else f" {p}" for p in self.new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum())))
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
-        self.open = np.append(self.open, np.fromiter((t[-1:].isspace() for t in texts), bool, len(texts)))
+        """Encode the new pieces, and note what each needs before it and offers to the next (see ``_cut_well``)."""
+        plain = np.fromiter(map(bool, map(PLAIN, self.new)), bool, len(self.new))
+        rest = [e.ids for e in self.tokenizer.encode_batch_fast([p for p, x in zip(self.new, plain) if not x], add_special_tokens=False)]
+        ids, sizes = self._encoded([p for p, x in zip(self.new, plain) if x])
+        counts = np.zeros(len(plain), np.int64)
+        counts[plain], counts[~plain] = sizes, [len(x) for x in rest]
+        both = np.zeros(int(counts.sum()), np.uint32)
+        own = np.repeat(plain, counts)
+        both[own], both[~own] = ids, [i for x in rest for i in x]
+        self.ids = np.append(self.ids, both)
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum(counts))
+        needs, offers = np.ones(len(plain), np.int8), np.ones(len(plain), np.int8)
+        needs[~plain] = [2 if p[:1] in (".", ",") else p[:1].isspace() for p, x in zip(self.new, plain) if not x]
+        offers[~plain] = [2 if not p else not p[-1].isspace() for p, x in zip(self.new, plain) if not x]
+        offers[np.fromiter((p[-1:].isalpha() or p[-1:].isdecimal() for p in self.new), bool, len(plain))] = 2
+        self.needs, self.offers = np.append(self.needs, needs), np.append(self.offers, offers)
         self.new = []
 
-    def _pieces(self, text: str, carefully: bool) -> Iterator[list]:
-        """The text's pieces, in lists for about ``SLICE_BYTES`` characters; the first piece of all is a tuple."""
-        at, first = 0, True
-        while at < len(text) or first:
+    def _pieces(self, text: str, carefully: bool) -> Iterator[list[str]]:
+        """The text's pieces, in lists for about ``SLICE_BYTES`` characters."""
+        at = 0
+        while at < len(text) or not at:
             end = at + SLICE_BYTES
             while 0 <= (end := text.find(" ", end)) and text[end - 1].isspace():
                 end += 1
             part = text[at:end if end > 0 else len(text)]
-            if carefully:  # white space before a space belongs with it
-                pieces = re.split(r"(?<=\S)(?= )", part)
-                pieces = [p[1:] if k or not first else p for k, p in enumerate(pieces)]
+            if carefully:
+                yield re.split(r"(?<=\S)(?=\s)", part)
             else:
-                pieces = part.split(" ")[0 if first else 1:]
-            if first:
-                pieces[0] = (pieces[0],)
-            yield pieces
-            at, first = at + len(part), False
+                yield part.replace(" ", "\0 ").replace("\n", "\0\n").replace(".", "\0.").replace(",", "\0,").split("\0")
+            at += max(1, len(part))
 
     def _placed(self, text: str, carefully: bool = False) -> np.ndarray:
-        return np.concatenate([np.fromiter(map(self.places.__getitem__, p), np.int64, len(p)) for p in self._pieces(text, carefully)])
+        found = [np.fromiter(map(self.places.__getitem__, p), np.int64, len(p)) for p in self._pieces(text, carefully)]
+        return found[0] if len(found) == 1 else np.concatenate(found)
+
+    def _cut_well(self, placed: np.ndarray) -> bool:
+        """Whether white space only follows other characters, and stops and commas only letters and digits."""
+        return bool((self.needs[placed[1:]] <= self.offers[placed[:-1]]).all())
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
@@ -100,11 +125,11 @@ class Encoder:
             return np.array([i for x in found for i in x], np.uint32), np.fromiter(map(len, found), np.int64, len(found))
         if len(self.places) > MAX_PIECES:
             self._forget()
-        placed = [self._placed(t) for t in texts]
+        placed = [self._placed(t, "\0" in t) for t in texts]
         self._learn()
-        again = [k for k, p in enumerate(placed) if self.open[p[:-1]].any() or (self.open[p[-1:]].any() and texts[k][-2:-1].isspace())]
-        for k in again:
-            placed[k] = self._placed(texts[k], carefully=True)
+        for k, p in enumerate(placed):
+            if not self._cut_well(p):
+                placed[k] = self._placed(texts[k], carefully=True)
         self._learn()
         pieces = np.concatenate(placed) if placed else np.zeros(0, np.int64)
         sizes = np.diff(self.ends)[pieces]
@@ -144,7 +169,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             while first < len(texts):
                 last = max(first + 1, int(np.searchsorted(sizes, (sizes[first - 1] if first else 0) + SLICE_BYTES, side="right")))
                 ids, counts = encoder(tokenizer).encode([t or "" for t in texts.slice(first, last - first).to_pylist()])
-                words, offsets, exceptions = simple8b.pack(_with_end(ids, counts, end_id).astype(np.uint64))
+                words, offsets, exceptions = simple8b.pack(_with_end(ids, counts, end_id))
                 yield pa.RecordBatch.from_pylist([{
                     "part": part, "before": before, "doc_id": names.slice(first, last - first).to_pylist(), "n_tokens": (counts + 1).tolist(),
                     "words": words.astype("<u8").tobytes(), "block_offsets": offsets.astype("<u4").tobytes(),
