@@ -53,3 +53,15 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, side="right")) - 1)
         yield first, last
         first = last
+
+
+def bounded_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
+    """About ``size`` random rows of ``rows`` for each value of ``label`` at most.
+
+    Rows are picked by a hash of ``doc_id``; of the rows of one id, the smallest stays. Rows without id or label are left out.
+    """
+    rows = rows.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    sizes = rows.groupBy(label).agg(F.count("*").alias("_rows"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    picked = rows.join(sizes, label).where(place * F.col("_rows") < size)
+    return picked.groupBy("doc_id").agg(F.min(F.struct(*(c for c in rows.columns if c != "doc_id"))).alias("_row")).select("doc_id", "_row.*")

@@ -1,8 +1,8 @@
 """Toxicity: a linear softmax over averaged subword vectors.
 
 A word is itself and its character n-grams, each hashed to one of ``BUCKETS``
-vectors. A text is the average of its words' vectors, a word being the average
-of its own; two softmax outputs stand on top. Vectors and softmax are trained
+vectors. A text is the average of its words, a word being the sum of its
+vectors; two softmax outputs stand on top. Vectors and softmax are trained
 together in numpy, so a misspelt word is close to the words it shares n-grams with.
 
 The model is linear in the words: once trained, each bucket comes down to one
@@ -12,25 +12,199 @@ number, and a text's score to an average over all its words.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from txnrisk.llm.common import id_share, read_table
+from txnrisk.llm.common import SLICE_BYTES, bounded_sample, id_share, read_table
 
-BUCKETS = 1 << 17
+BUCKETS = 1 << 18
 DIMENSIONS = 8
-GRAMS = (3, 4, 5)
-#: The model is fitted on about this many labelled documents of each label at most.
+GRAMS = (3, 4, 5, 6)
+#: The model is fitted on about this many labelled documents of each label at most, none longer than this.
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARACTERS = 100_000
-EPOCHS = 12
-RATE = 0.5
+SAMPLE_CHARACTERS = 20_000
+FEATURES = 2048
+MIN_DOCUMENTS = 4
+CLEAN_WEIGHT = 0.8
+STEPS = 300
+RATE = 0.02
+DECAY = 1e-3
+SEED = 11
 MAX_WORDS = 400_000
-WORD = re.compile(r"[^\W\d_]+")
+WORD = re.compile(r"[^\W_]+")
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.uint64(0xBF58476D1CE4E5B9)
+
+
+def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the n-grams of all words (edges marked) and of the words themselves, and the word each belongs to."""
+    marked = "".join(f"<{w}>" for w in words)
+    letters = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    word = np.repeat(np.arange(len(words)), sizes)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))  # letters from here to the word's end
+    found, owners = [], []
+    hashes = np.zeros(len(letters), np.uint64)
+    with np.errstate(over="ignore"):
+        for n in range(1, max(GRAMS) + 1):
+            hashes = hashes[:len(letters) - n + 1] * FACTOR + letters[n - 1:]
+            if n in GRAMS:
+                whole = left[:len(hashes)] >= n
+                found.append((hashes[whole] + np.uint64(n)) * MIX)
+                owners.append(word[:len(hashes)][whole])
+        place = np.repeat(sizes, sizes) - left
+        terms = (letters + np.uint64(1)) * (MIX * (2 * place.astype(np.uint64) + np.uint64(1)) ^ FACTOR)
+        if len(words):
+            found.append(np.add.reduceat(terms, np.cumsum(sizes) - sizes) * FACTOR)
+            owners.append(np.arange(len(words)))
+    buckets = np.concatenate(found) if found else np.zeros(0, np.uint64)
+    owners = np.concatenate(owners) if owners else np.zeros(0, np.int64)
+    order = np.argsort(owners, kind="stable")
+    return (buckets[order] >> np.uint64(46)).astype(np.int64) % BUCKETS, owners[order]
+
+
+@dataclass
+class ToxicityModel:
+    """What each bucket adds to the log-odds of a text, and the log-odds of a text without words."""
+
+    weights: np.ndarray
+    bias: float
+    known: dict[str, float] = field(default_factory=dict)
+
+    def __getstate__(self) -> dict:
+        return {"weights": self.weights, "bias": self.bias, "known": {}}
+
+    def _learn(self, words: set[str]) -> None:
+        new = sorted(words.difference(self.known))
+        if new:
+            buckets, owners = word_grams(new)
+            self.known.update(zip(new, np.bincount(owners, self.weights[buckets]).tolist()))
+
+    def score(self, text: str | None) -> float:
+        """Probability that the text is toxic, from all its words; long texts are read in slices."""
+        total, n, at, text = 0.0, 0, 0, text or ""
+        while at < len(text):
+            end = text.find(" ", at + SLICE_BYTES)
+            words = WORD.findall(text[at:end if end > 0 else len(text)].lower())
+            if len(self.known) > MAX_WORDS:
+                self.known.clear()
+            self._learn(set(words))
+            total, n = total + sum(map(self.known.__getitem__, words)), n + len(words)
+            at = end if end > 0 else len(text)
+        return float(1 / (1 + np.exp(-np.clip(self.bias + total / max(n, 1), -500, 500))))
+
+
+def _telling(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``FEATURES`` buckets whose presence depends most on the label, by chi-squared over documents."""
+    total = seen.sum(axis=0)
+    expected = total * (sizes / sizes.sum())[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = ((seen - expected) ** 2 / expected).sum(axis=0) / (1 - total / (sizes.sum() + 1))
+    score[total < MIN_DOCUMENTS] = 0
+    best = np.argsort(-score, kind="stable")[:FEATURES]
+    return np.sort(best[score[best] > 0])
+
+
+def _shares(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most telling buckets, and for each text the share of its words that hold each of them."""
+    places: dict[str, int] = {}
+    rows = [np.unique([places.setdefault(w, len(places)) for w in WORD.findall(t.lower())], return_counts=True) for t in texts]
+    buckets, owners = word_grams(list(places))
+    first = np.searchsorted(owners, np.arange(len(places) + 1))
+    seen = np.zeros((2, BUCKETS))
+    for (words, _), label in zip(rows, toxic):
+        held = np.zeros(BUCKETS, bool)
+        for w in words.astype(int).tolist():
+            held[buckets[first[w]:first[w + 1]]] = True
+        seen[label] += held
+    chosen = _telling(seen, np.bincount(toxic, minlength=2))
+    column = np.full(BUCKETS, -1)
+    column[chosen] = np.arange(len(chosen))
+    kept = np.flatnonzero(column[buckets] >= 0)
+    buckets, owners = column[buckets[kept]], owners[kept]
+    first = np.searchsorted(owners, np.arange(len(places) + 1))
+    shares = np.zeros((len(texts), len(chosen)), np.float32)
+    for row, (words, counts) in zip(shares, rows):
+        for w, n in zip(words.astype(int).tolist(), counts.tolist()):
+            row[buckets[first[w]:first[w + 1]]] += n
+        row /= max(1, counts.sum())
+    return chosen, shares
+
+
+def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
+    """Train subword vectors and softmax together, by Adam steps over all texts at once.
+
+    Only the buckets whose presence tells the labels apart have vectors; the
+    others are zero. Without examples of both labels every text gets the one
+    label there is, or 0 if there is none.
+    """
+    labels = np.array(toxic, np.int64)
+    if len(np.unique(labels)) < 2:
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), 500.0 if labels.sum() else -500.0)
+    chosen, shares = _shares(texts, labels)
+    scale = 1 / np.maximum(shares.sum(axis=0) / np.maximum((shares > 0).sum(axis=0), 1), 1e-9)  # one where a share is usual
+    shares *= scale
+    rng = np.random.default_rng(SEED)
+    parameters = [rng.normal(0, 0.01, (len(chosen), DIMENSIONS)).astype(np.float32), rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)]
+    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
+    weight = (np.array([CLEAN_WEIGHT, 1 - CLEAN_WEIGHT]) / np.bincount(labels))[labels][:, None]
+    for step in range(1, STEPS + 1):
+        vectors, softmax, bias = parameters
+        averages = shares @ vectors
+        logits = averages @ softmax + bias
+        chance = np.exp(logits - logits.max(axis=1, keepdims=True))
+        chance /= chance.sum(axis=1, keepdims=True)
+        slope = ((chance - np.eye(2)[labels]) * weight).astype(np.float32)
+        slopes = [shares.T @ (slope @ softmax.T) + DECAY * vectors, averages.T @ slope + DECAY * softmax, slope.sum(axis=0)]
+        for p, g, (m, v) in zip(parameters, slopes, moments):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    vectors, softmax, bias = parameters
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[chosen] = vectors @ (softmax[:, 1] - softmax[:, 0]) * scale
+    return ToxicityModel(weights, float(bias[1] - bias[0]))
+
+
+def fit_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
+    """The model for ``docs`` (``doc_id``, ``text``) as ``labels`` (``doc_id``, ``toxic`` 0 or 1) mark them, from a bounded sample."""
+    marked = bounded_sample(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "toxic", sample)
+    texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARACTERS).join(marked, "doc_id")
+    rows = sorted(texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic")).collect())
+    return fit([r.text for r in rows], [r.toxic for r in rows])
+
+
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """Each row of ``docs`` as the struct ``row``, with its ``score`` from 0 to 1.
+
+    A text that is null, empty or without words gets the score of the model's
+    bias alone. Repeated rows are all kept; an empty table gives no rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(t.as_py()) for t in texts], pa.float64())
+
+    return docs.select(F.struct("*").alias("row"), toxicity(F.col(text).cast("string")).alias("score"))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` without the rows that score 0.5 or more."""
+    return with_toxicity(docs, model).where("score < 0.5").select("row.*")
+
+
+def learned(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The model from four fifths of the labelled documents; the others are held out."""
+    return fit_documents(docs, labels.where(id_share("doc_id", 5) != 0))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model learned from four fifths of the labelled ones."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = with_toxicity(docs, learned(docs, read_table(spark, source_dir, "labels")))
+    return found.select("row.doc_id", (id_share("row.doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
