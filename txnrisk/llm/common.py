@@ -55,13 +55,17 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def bounded_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """About ``size`` random rows of ``rows`` for each value of ``label`` at most.
+def bounded_sample(docs: DataFrame, marks: DataFrame, label: str, size: int, characters: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of about ``size`` random documents for each value of ``label`` at most.
 
-    Rows are picked by a hash of ``doc_id``; of the rows of one id, the smallest stays. Rows without id or label are left out.
+    ``marks`` (``doc_id``, ``label``) is sampled first, by a hash of the id, and
+    only the texts of the ids picked are gathered. The ids are broadcast: they
+    are no more than the sample itself. Of several rows with one id the smallest
+    counts. Nulls and texts of more than ``characters`` are left out.
     """
-    rows = rows.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    sizes = rows.groupBy(label).agg(F.count("*").alias("_rows"))
+    marks = marks.select("doc_id", label).where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    sizes = marks.groupBy(label).agg(F.count("*").alias("_rows"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    picked = rows.join(sizes, label).where(place * F.col("_rows") < size)
-    return picked.groupBy("doc_id").agg(F.min(F.struct(*(c for c in rows.columns if c != "doc_id"))).alias("_row")).select("doc_id", "_row.*")
+    picked = marks.join(sizes, label).where(place * F.col("_rows") < size).groupBy("doc_id").agg(F.min(label).alias(label))
+    texts = docs.select("doc_id", "text").where(F.length("text") <= characters).join(F.broadcast(picked), "doc_id")
+    return texts.groupBy("doc_id", label).agg(F.min("text").alias("text"))

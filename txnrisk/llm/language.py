@@ -158,8 +158,7 @@ def fit_documents(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS, order: int =
     Rows with a null in one of the three columns teach nothing.
     """
     texts: dict[str, list[str]] = {}
-    short = docs.select("doc_id", "text", "lang").where(F.length("text") <= SAMPLE_CHARACTERS)
-    for row in sorted(bounded_sample(short, "lang", sample).collect(), key=lambda r: (r.lang, r.doc_id)):
+    for row in sorted(bounded_sample(docs, docs, "lang", sample, SAMPLE_CHARACTERS).collect(), key=lambda r: (r.lang, r.doc_id)):
         texts.setdefault(row.lang, []).append(row.text)
     return ContextTrees.fit(texts, order)
 

@@ -35,6 +35,7 @@ RATE = 0.02
 DECAY = 1e-3
 SEED = 11
 MAX_WORDS = 400_000
+BLOCK_WORDS = 10_000
 WORD = re.compile(r"[^\W_]+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -64,7 +65,7 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     buckets = np.concatenate(found) if found else np.zeros(0, np.uint64)
     owners = np.concatenate(owners) if owners else np.zeros(0, np.int64)
     order = np.argsort(owners, kind="stable")
-    return (buckets[order] >> np.uint64(46)).astype(np.int64) % BUCKETS, owners[order]
+    return (buckets[order] % np.uint64(BUCKETS << 20) >> np.uint64(20)).astype(np.int32), owners[order].astype(np.int32)
 
 
 @dataclass
@@ -113,7 +114,10 @@ def _shares(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The most telling buckets, and for each text the share of its words that hold each of them."""
     places: dict[str, int] = {}
     rows = [np.unique([places.setdefault(w, len(places)) for w in WORD.findall(t.lower())], return_counts=True) for t in texts]
-    buckets, owners = word_grams(list(places))
+    names = list(places)
+    parts = [(a, word_grams(names[a:a + BLOCK_WORDS])) for a in range(0, max(1, len(names)), BLOCK_WORDS)]  # the work arrays of all words at once are large
+    buckets, owners = (np.concatenate(x).astype(np.int32) for x in ([g for _, (g, _) in parts], [o + a for a, (_, o) in parts]))
+    del parts
     first = np.searchsorted(owners, np.arange(len(places) + 1))
     seen = np.zeros((2, BUCKETS))
     for (words, _), label in zip(rows, toxic):
@@ -172,9 +176,7 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
 def fit_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """The model for ``docs`` (``doc_id``, ``text``) as ``labels`` (``doc_id``, ``toxic`` 0 or 1) mark them, from a bounded sample."""
-    marked = bounded_sample(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "toxic", sample)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARACTERS).join(marked, "doc_id")
-    rows = sorted(texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("toxic").alias("toxic")).collect())
+    rows = sorted(bounded_sample(docs, labels.where("toxic in (0, 1)"), "toxic", sample, SAMPLE_CHARACTERS).collect())
     return fit([r.text for r in rows], [r.toxic for r in rows])
 
 
