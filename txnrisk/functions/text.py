@@ -29,7 +29,7 @@ def missing_to_null(c: Column | str) -> Column:
 
 def is_all_digits(c: Column | str) -> Column:
     """True when the text is one or more ASCII digits, null for null."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"\A[0-9]+\z")
 
 
 def normalise_code(c: Column | str) -> Column:

@@ -101,7 +101,7 @@ def account_timeline(payments: DataFrame, reports: DataFrame, n: int = 30,
     first = fraud.select(account).distinct().orderBy(account).limit(n)
     # At most n rows, so the lane window and the broadcast are bounded.
     lanes = first.withColumn("lane", (F.row_number().over(Window.orderBy(account)) - 1).cast("int"))
-    flagged = flag_reported(payments, reports)
+    flagged = flag_reported(payments.join(F.broadcast(lanes.select(account)), account, "left_semi"), reports)
     return (flagged.join(F.broadcast(lanes), account)
             .select("lane", account, "eventId", "transactionTime", "fraudCase"))
 

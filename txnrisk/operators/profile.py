@@ -39,13 +39,18 @@ def _unpivot(df: DataFrame, cols: list[str], name: str = "column", value: str =
 
 
 def distinct_counts(df: DataFrame, cols: list[str], table: str) -> DataFrame:
-    """(tbl, column, n): exact count of distinct non-null values per column.
+    """(tbl, column, n): exact count of distinct non-null values per column, 0 for a column without any.
 
     The columns are unpivoted into (column, value) pairs and de-duplicated with
-    one shuffle; partial de-duplication happens before it.
+    one shuffle; partial de-duplication happens before it. Timestamps are
+    compared as instants, whatever the session's time zone.
     """
-    pairs = _unpivot(df, cols).where(F.col("value").isNotNull()).distinct()
-    return (pairs.groupBy("column").agg(F.count("*").alias("n"))
+    kinds = dict(df.dtypes)
+    instants = df.select(*[F.unix_micros(c).alias(c) if kinds[c] == "timestamp" else F.col(c) for c in cols])
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column"),
+                                            F.lit(None).cast("string").alias("value"))
+    pairs = _unpivot(instants, cols).where(F.col("value").isNotNull()).unionByName(names).distinct()
+    return (pairs.groupBy("column").agg(F.count("value").alias("n"))
             .select(F.lit(table).alias("tbl"), "column", "n"))
 
 
@@ -184,8 +189,3 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
             key = f"_r{min(i, j)}_{max(i, j)}"
             entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(key).alias("r")))
     return one.select(F.explode(F.array(*entries)).alias("_e")).select("_e.a", "_e.b", "_e.r")
-
-
-def zip_clean_values(df: DataFrame, col: str = "merchantZip") -> DataFrame:
-    """Postcodes as read with unknown ones replaced by the Unknown token."""
-    return df.withColumn(col, unknown_zip(F.col(col)))

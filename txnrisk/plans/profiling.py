@@ -262,9 +262,9 @@ def profile_payments(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def write_index(spark: SparkSession, parts: dict[str, DataFrame], base: str) -> DataFrame:
-    """Write each small result table below ``base`` and return (table, path, rows)."""
+    """Write each result table below ``base`` and return (table, path, rows)."""
     rows = []
     for name, df in parts.items():
-        path = write_table(df.coalesce(1), f"{base}/{name}")
+        path = write_table(df, f"{base}/{name}")
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table string, path string, rows bigint")

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions import utc_month
 from txnrisk.plans.inputs import Inputs
-from txnrisk.session import table_dir
+from txnrisk.sources.tables import REPORTS_SCHEMA
 from txnrisk.streaming import alerts, payments_ingest, review_queue
-from txnrisk.streaming.common import export_glob, stream_dirs
+from txnrisk.streaming.common import export_glob, file_stream, run_to_end, stream_dirs
 from txnrisk.streaming.label_table import LabelTable, labels_for_payments
 
 
 def stream_payments_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                           pattern: str | None = None, max_files: int = 1) -> DataFrame:
+                           pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """Ingest payment export files as a stream into the clean payments table.
 
     ``pattern`` is the folder or glob where export files arrive (the folder's
@@ -29,7 +26,7 @@ def stream_payments_ingest(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def stream_review_queue(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                        pattern: str | None = None, k: int = 400, max_files: int = 1) -> DataFrame:
+                        pattern: str | None = None, k: int = 400, max_files: int | None = None) -> DataFrame:
     """Maintain each month's top-k review queue from the score feed read as a stream."""
     inp = Inputs(spark, source_dir)
     base, checkpoint = stream_dirs(spark, "stream_review_queue", output_dir, source_dir)
@@ -38,7 +35,7 @@ def stream_review_queue(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def stream_fraud_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None,
-                        pattern: str | None = None, level: float = 0.9, max_files: int = 1) -> DataFrame:
+                        pattern: str | None = None, level: float = 0.9, max_files: int | None = None) -> DataFrame:
     """Alert once per payment whose live score first reaches ``level``."""
     inp = Inputs(spark, source_dir)
     base, checkpoint = stream_dirs(spark, "stream_fraud_alerts", output_dir, source_dir)
@@ -46,20 +43,19 @@ def stream_fraud_alerts(spark: SparkSession, source_dir: str, output_dir: str |
                       checkpoint, level, max_files)
 
 
-def merge_late_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the reports into a fresh label table in arrival order, one month of reports at a time.
+def merge_late_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
+                       pattern: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Merge new report files into the label table; returns the labels of every payment id.
 
-    Reports without a time arrive last. Returns the labels of every payment id.
+    Report files are read as a stream with checkpointed progress: a later call
+    merges only files that arrived since, and finishes a merge that was stopped.
     """
-    inp = Inputs(spark, source_dir)
-    path = f"{table_dir(spark, 'label_table', output_dir, source_dir)}/run-{uuid.uuid4().hex[:8]}"
-    table = LabelTable(spark, path)
-    arrival = F.coalesce(utc_month(F.col("reportedTime")), F.lit("~"))
-    reports = inp.reports.withColumn("_arrival", arrival)
-    months = sorted(r["_arrival"] for r in reports.select("_arrival").distinct().collect())
-    for m in months:
-        table.merge(reports.where(F.col("_arrival") == F.lit(m)).drop("_arrival"))
-    return labels_for_payments(table, inp.payments)
+    base, checkpoint = stream_dirs(spark, "label_table", output_dir, source_dir)
+    table = LabelTable(spark, f"{base}/totals")
+    stream = file_stream(spark, pattern or export_glob(source_dir, "reports"), REPORTS_SCHEMA, max_files)
+    named = stream.select("eventId", "reportedTime", F.col("_metadata.file_path").alias("file"))
+    run_to_end(named, lambda batch, _: table.merge(batch), checkpoint)
+    return labels_for_payments(table, Inputs(spark, source_dir).payments)
 
 
 MERGE_LATE_REPORTS_SQL = """

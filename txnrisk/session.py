@@ -13,8 +13,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write result tables and checkpoints below it so that work survives the
     loss of an executor. When the setting is missing, the session's warehouse
-    location (where Spark keeps managed tables) is used instead; there is no
-    fallback to a machine-local temporary folder.
+    location (where Spark keeps managed tables) is used instead. Its default is a
+    local folder: on a cluster, set one of the two to storage that all executors share.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:

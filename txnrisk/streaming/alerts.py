@@ -1,9 +1,10 @@
 """Fraud alerts from the score feed read as a stream.
 
 A payment alerts once: on the first live score at or above the alert level.
-Each micro-batch keeps, per payment, its earliest qualifying row, drops
-payments that earlier batches already alerted, and writes the rest into its
-own batch folder together with the payment's account, merchant and amount.
+Each micro-batch writes, per payment, its earliest qualifying row into its own
+batch folder. The alerts are the earliest rows over all folders, so a score that
+arrives late but was given first still counts; account, merchant and amount are
+added when the alerts are read.
 """
 
 from __future__ import annotations
@@ -14,14 +15,12 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from txnrisk.operators.scoring import LIVE_MODEL
 from txnrisk.sources.tables import SCORE_FEED_SCHEMA
-from txnrisk.streaming.common import file_stream, has_files, read_batches, run_to_end
+from txnrisk.streaming.common import file_stream, read_batches, run_to_end
 
 ALERT_COLUMNS = ["eventId", "scoreId", "scoredAt", "score", "accountNumber", "merchantId", "transactionAmount"]
-ALERT_SCHEMA = StructType([
+HIT_SCHEMA = StructType([
     StructField("eventId", StringType()), StructField("scoreId", LongType()),
-    StructField("scoredAt", TimestampType()), StructField("score", DoubleType()),
-    StructField("accountNumber", StringType()), StructField("merchantId", StringType()),
-    StructField("transactionAmount", DoubleType()), StructField("batch", StringType()),
+    StructField("scoredAt", TimestampType()), StructField("score", DoubleType()), StructField("batch", StringType()),
 ])
 
 
@@ -33,22 +32,22 @@ def first_payment_details(payments: DataFrame) -> DataFrame:
     return best.select("eventId", "_m.accountNumber", "_m.merchantId", "_m.transactionAmount")
 
 
-def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, payments: DataFrame, path: str,
-                level: float = 0.9, model: str = LIVE_MODEL) -> None:
+def alert_batch(batch: DataFrame, batch_id: int, path: str, level: float = 0.9, model: str = LIVE_MODEL) -> None:
     hits = batch.where((F.col("modelName") == F.lit(model)) & (F.col("score") >= F.lit(level)))
-    first = hits.groupBy("eventId").agg(F.min(F.struct("scoredAt", "scoreId", "score")).alias("_m")) \
-        .select("eventId", "_m.scoredAt", "_m.scoreId", "_m.score")
-    if has_files(spark, path):
-        done = read_batches(spark, path, ALERT_SCHEMA, exclude_batch=batch_id).select("eventId")
-        first = first.join(done, "eventId", "left_anti")
-    details = first_payment_details(payments.join(first.select("eventId"), "eventId", "left_semi"))
-    out = first.join(details, "eventId", "left").select(*ALERT_COLUMNS)
-    out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    first_hits(hits).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def first_hits(hits: DataFrame) -> DataFrame:
+    """Per payment id, the earliest score row (ties: lowest ``scoreId``)."""
+    first = hits.groupBy("eventId").agg(F.min(F.struct("scoredAt", "scoreId", "score")).alias("_m"))
+    return first.select("eventId", "_m.scoreId", "_m.scoredAt", "_m.score")
 
 
 def run(spark: SparkSession, pattern: str, payments: DataFrame, path: str, checkpoint: str,
-        level: float = 0.9, max_files: int = 1) -> DataFrame:
+        level: float = 0.9, max_files: int | None = None) -> DataFrame:
     """Process every score file available now; returns all alerts."""
     stream = file_stream(spark, pattern, SCORE_FEED_SCHEMA, max_files)
-    run_to_end(stream, lambda df, bid: alert_batch(spark, df, bid, payments, path, level), checkpoint)
-    return read_batches(spark, path, ALERT_SCHEMA).select(*ALERT_COLUMNS)
+    run_to_end(stream, lambda df, bid: alert_batch(df, bid, path, level), checkpoint)
+    first = first_hits(read_batches(spark, path, HIT_SCHEMA))
+    details = first_payment_details(payments.join(first.select("eventId"), "eventId", "left_semi"))
+    return first.join(details, "eventId", "left").select(*ALERT_COLUMNS)

@@ -9,10 +9,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from txnrisk.session import table_dir
 
 
-def file_stream(spark: SparkSession, pattern: str, schema: StructType, max_files: int = 1) -> DataFrame:
-    """A parquet file stream with a fixed schema; ``pattern`` is a folder or a glob."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(pattern))
+def file_stream(spark: SparkSession, pattern: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A parquet file stream with a fixed schema; ``pattern`` is a folder or a glob.
+
+    A micro-batch takes every new file, or ``max_files`` of them.
+    """
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(pattern)
 
 
 def export_glob(source_dir: str, name: str) -> str:
@@ -35,10 +38,9 @@ def with_batch_schema(schema: StructType, *partitions: str) -> StructType:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType, exclude_batch: int | None = None) -> DataFrame:
     """Read all batch folders of a sink table (empty when nothing was written yet)."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception:
+    if not has_files(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
     if exclude_batch is not None:
         df = df.where(F.col("batch") != F.lit(str(exclude_batch)))
     return df

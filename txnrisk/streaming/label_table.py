@@ -1,106 +1,46 @@
-"""A label table of payment ids kept up to date by merging fraud reports.
+"""A label table of payment ids kept up to date by merging files of fraud reports.
 
-The table holds, per reported id, whether a timed report exists, the earliest
-report time and the number of report rows. Merging is an upsert by id of the
-batch's per-id aggregate; because the aggregate is a sum, a minimum and an
-``or``, any order or batching of the same reports gives the same table.
-
-Every merge writes a new version into a fresh folder and then a commit marker
-naming it; readers take the newest committed version, so a merge stopped
-half-way leaves the table as it was. Each version also stores a ledger of the
-fingerprints of the batches merged so far: replaying a batch is a no-op.
+Each report file leaves, per reported id, its number of rows and the earliest
+report time in a folder of its own, named by a hash of the file's path. The
+table is the sum over all folders. Merging a file again replaces its own folder,
+so replays, any order of files and any batching give the same table, and a merge
+stopped half-way is finished by the next one.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-STATE_SCHEMA = "eventId string, fraud boolean, first_reported timestamp, report_rows bigint"
-LEDGER_SCHEMA = "rows bigint, digest string"
-
-
-def fingerprint(batch: DataFrame) -> tuple[int, str]:
-    """(rows, digest) of a batch: an order- and partition-independent content hash.
+from txnrisk.streaming.common import read_batches
 
-    The digest is an exact decimal sum of 64-bit row hashes, so repeated rows
-    count and the result does not depend on how the batch is split up.
-    """
-    h = F.xxhash64(F.col("eventId"), F.col("reportedTime")).cast("decimal(38,0)")
-    r = batch.agg(F.count("*").alias("n"), F.sum(h).alias("s")).first()
-    return int(r["n"]), str(r["s"] if r["s"] is not None else 0)
+TOTALS_SCHEMA = StructType([
+    StructField("eventId", StringType()), StructField("first_reported", TimestampType()),
+    StructField("report_rows", LongType()), StructField("source", StringType()),
+])
 
 
 class LabelTable:
-    """A versioned label table stored below ``path``."""
+    """A label table stored below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.text(f"{self.path}/_commits").collect()
-        except Exception:
-            return []
-        return sorted((json.loads(r["value"]) for r in rows), key=lambda c: c["version"])
-
-    def _latest(self) -> dict | None:
-        commits = self._commits()
-        return commits[-1] if commits else None
+    def merge(self, reports: DataFrame) -> None:
+        """Merge whole report files: rows of ``eventId``, ``reportedTime`` and ``file``, the path they came from."""
+        totals = reports.groupBy(F.sha2("file", 256).alias("source"), "eventId").agg(
+            F.min("reportedTime").alias("first_reported"), F.count("*").alias("report_rows"))
+        (totals.select("eventId", "first_reported", "report_rows", "source").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(self.path))
 
     def state(self) -> DataFrame:
-        c = self._latest()
-        if c is None:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/{c['folder']}/state")
-
-    def ledger(self) -> set[tuple[int, str]]:
-        c = self._latest()
-        if c is None:
-            return set()
-        rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/{c['folder']}/ledger").collect()
-        return {(r["rows"], r["digest"]) for r in rows}
-
-    def merge(self, batch: DataFrame) -> bool:
-        """Upsert one batch of reports; returns False when the batch was merged before."""
-        batch = batch.select("eventId", "reportedTime")
-        fp = fingerprint(batch)
-        if fp[0] == 0:
-            return False
-        seen = self.ledger()
-        if fp in seen:
-            return False
-        agg = batch.groupBy("eventId").agg(
-            F.count("*").alias("b_rows"),
-            F.min("reportedTime").alias("b_first"),
-            F.max(F.col("reportedTime").isNotNull()).alias("b_fraud"))
-        old = self.state()
-        merged = old.join(agg, "eventId", "full_outer").select(
-            "eventId",
-            (F.coalesce(F.col("fraud"), F.lit(False)) | F.coalesce(F.col("b_fraud"), F.lit(False))).alias("fraud"),
-            F.least(F.col("first_reported"), F.col("b_first")).alias("first_reported"),
-            (F.coalesce(F.col("report_rows"), F.lit(0)) + F.coalesce(F.col("b_rows"), F.lit(0)))
-            .cast("bigint").alias("report_rows"))
-        latest = self._latest()
-        version = (latest["version"] + 1) if latest else 0
-        folder = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(f"{self.path}/{folder}/state")
-        ledger = self.spark.createDataFrame(sorted(seen | {fp}), LEDGER_SCHEMA)
-        ledger.coalesce(1).write.parquet(f"{self.path}/{folder}/ledger")
-        commit = json.dumps({"version": version, "folder": folder})
-        self.spark.createDataFrame([(commit,)], "value string").coalesce(1).write.mode("append") \
-            .text(f"{self.path}/_commits")
-        return True
-
-    def merge_stream(self, stream: DataFrame, checkpoint: str) -> None:
-        """Merge every micro-batch of a report stream; replays after a restart are no-ops."""
-        q = (stream.writeStream.foreachBatch(lambda df, _bid: self.merge(df))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        q.awaitTermination()
+        """(eventId, fraud, first_reported, report_rows) of every reported id; fraud needs a timed report."""
+        totals = read_batches(self.spark, self.path, TOTALS_SCHEMA)
+        table = totals.groupBy("eventId").agg(F.min("first_reported").alias("first_reported"),
+                                              F.sum("report_rows").alias("report_rows"))
+        return table.select("eventId", F.col("first_reported").isNotNull().alias("fraud"), "first_reported", "report_rows")
 
 
 def labels_for_payments(table: LabelTable, payments: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_pat
 
 
 def run(spark: SparkSession, pattern: str, clean_path: str, quarantine_path: str, checkpoint: str,
-        max_files: int = 1) -> DataFrame:
+        max_files: int | None = None) -> DataFrame:
     """Process every export file available now; returns the clean table."""
     stream = file_stream(spark, pattern, PAYMENTS_SCHEMA, max_files)
     run_to_end(stream, lambda df, bid: ingest_batch(spark, df, bid, clean_path, quarantine_path), checkpoint)

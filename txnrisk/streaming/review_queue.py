@@ -36,7 +36,8 @@ QUEUE_SCHEMA = StructType([
 def queue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, payments: DataFrame, reports: DataFrame,
                 log_path: str, queue_path: str, k: int = 400, model: str = LIVE_MODEL) -> None:
     live = batch.where((F.col("modelName") == F.lit(model)) & F.col("score").isNotNull())
-    timed = live.select("eventId", "scoredAt", "scoreId", "score").join(first_payment_times(payments), "eventId")
+    own = payments.join(live.select("eventId"), "eventId", "left_semi")
+    timed = live.select("eventId", "scoredAt", "scoreId", "score").join(first_payment_times(own), "eventId")
     timed = timed.withColumn("period", utc_month(F.col("transactionTime")))
     timed.write.mode("overwrite").partitionBy("period").parquet(f"{log_path}/batch={batch_id}")
     periods = [r["period"] for r in timed.select("period").distinct().collect()]
@@ -54,10 +55,10 @@ def queue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, payments:
 
 
 def run(spark: SparkSession, pattern: str, payments: DataFrame, reports: DataFrame, base: str, checkpoint: str,
-        k: int = 400, max_files: int = 1) -> DataFrame:
+        k: int = 400, max_files: int | None = None) -> DataFrame:
     """Process every score file available now; returns the queue table."""
     stream = file_stream(spark, pattern, SCORE_FEED_SCHEMA, max_files)
     log_path, queue_path = f"{base}/score_log", f"{base}/queue"
     run_to_end(stream, lambda df, bid: queue_batch(spark, df, bid, payments, reports, log_path, queue_path, k),
                checkpoint)
-    return spark.read.schema(QUEUE_SCHEMA).parquet(queue_path).select("period", "rank", "eventId", "score", "fraud")
+    return read_batches(spark, queue_path, QUEUE_SCHEMA).select("period", "rank", "eventId", "score", "fraud")
