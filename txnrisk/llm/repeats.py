@@ -91,7 +91,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     rows = saved(_passage_rows(docs, min_words), "passages")
     homes = rows.groupBy("digest", "size").agg(F.min("doc").alias("home"), F.max("doc").alias("other")).where("home < other")
-    shared = rows.join(homes.drop("other"), ["digest", "size"])
+    homes = saved(homes.drop("other"), "passages")  # a plain table, so that Spark can split the rows of a very common passage in the join
+    shared = rows.join(homes, ["digest", "size"])
     span = F.struct("start", (F.col("start") + F.col("size")).alias("end"), (F.col("doc") == F.col("home")).alias("stays"))
     return shared.groupBy("doc").agg(F.array_sort(F.collect_set(span)).alias("spans"))
 
