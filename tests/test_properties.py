@@ -5,8 +5,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from txnrisk.operators.ordering import ordered_positions, running_sums
+from txnrisk.operators.ordering import numbered, ordered_positions, running_sums
 from txnrisk.plans import review
+from txnrisk.sources.tables import with_row_key
 
 rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-50, 50),
                                    st.integers(0, 10 ** 6)), min_size=1, max_size=60, unique_by=lambda r: r[2])
@@ -53,47 +54,28 @@ def test_threshold_recall_at_least_queue_detection(spark, data_root):
             assert 100 * met.loc[p, "recall"] >= row["detection_rate"] - 1e-9
 
 
-crowded_strategy = st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 3), st.integers(0, 10 ** 6),
-                                      st.sampled_from(["x", "y", None])), min_size=1, max_size=60)
+crowded_strategy = st.lists(st.tuples(st.sampled_from([True, False, None]), st.integers(0, 3), st.sampled_from(["x", "y", None])),
+                            min_size=1, max_size=60)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=crowded_strategy, bucket_rows=st.sampled_from([1, 3, 10 ** 6]))
-def test_split_buckets_match_brute_force(spark, rows, bucket_rows):
-    # Few distinct values crowd every bucket; tiny limits force the split path.
-    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "rid int, g string, v int, w int, k string")
-    order = [F.col("v").asc(), F.col("w").asc(), F.col("k").asc_nulls_last(), F.col("rid").asc()]
-    fine = F.struct(F.col("v").alias("v"), F.col("w").alias("w"), F.col("k").isNull().alias("n"),
-                    F.coalesce(F.col("k"), F.lit("")))
-    out = ordered_positions(df, order, F.floor(F.col("v") / 2), partition_by=["g"], pos_col="pos",
-                            fine=fine, bucket_rows=bucket_rows).toPandas()
-    pdf = pd.DataFrame([(i, *r) for i, r in enumerate(rows)], columns=["rid", "g", "v", "w", "k"])
-    pdf["kn"] = pdf.k.isna()
-    pdf = pdf.sort_values(["g", "v", "w", "kn", "k", "rid"])
-    pdf["pos"] = pdf.groupby("g").cumcount()
-    assert dict(zip(out.rid, out.pos)) == dict(zip(pdf.rid, pdf.pos))
-    sums = running_sums(df, order, F.floor(F.col("v") / 2), ["w"], partition_by=["g"], fine=fine,
-                        bucket_rows=bucket_rows).toPandas()
-    pdf["w_cum"] = pdf.groupby("g").w.cumsum()
-    assert dict(zip(sums.rid, sums.w_cum)) == dict(zip(pdf.rid, pdf.w_cum))
-
-
-def test_time_position_with_split_minutes(spark, data_root):
-    from txnrisk.operators.ordering import time_position
-    from txnrisk.plans.inputs import Inputs
-    labelled = Inputs(spark, f"{data_root}/sf0.001").labelled
-    plain = time_position(labelled).select("eventId", "pos").toPandas()
-    split = time_position(labelled, bucket_rows=1).select("eventId", "pos").toPandas()
-    assert sorted(zip(plain.pos, plain.eventId)) == sorted(zip(split.pos, split.eventId))
-
-
-def test_sort_by_time_with_split_buckets(spark, data_root):
-    from txnrisk.operators.ordering import sort_by_time
-    from txnrisk.plans.inputs import Inputs
-    payments = Inputs(spark, f"{data_root}/odd").payments
-    plain = sort_by_time(payments, "transactionTime").toPandas()
-    split = sort_by_time(payments, "transactionTime", bucket_rows=1).toPandas()
-    cols = list(plain.columns)
-    key = lambda df: sorted(map(tuple, df[cols].astype(str).values.tolist()))
-    assert key(plain) == key(split)
-    assert sorted(split.seq) == list(range(1, len(split) + 1))
+@given(rows=crowded_strategy)
+def test_numbers_match_brute_force(spark, rows):
+    # Few distinct values, so that most rows have identical copies.
+    df = spark.createDataFrame(rows, "g boolean, v int, k string").repartition(3)
+    out = numbered(df, [F.col("v").asc(), F.col("k").asc_nulls_last()], by=["g"], total_col="n").collect()
+    for g in {r[0] for r in rows}:
+        expected = sorted((r[1:] for r in rows if r[0] is g), key=lambda r: (r[0], r[1] is None, r[1] or ""))
+        own = sorted((r for r in out if r.g is g), key=lambda r: r.pos)
+        assert [(r.v, r.k) for r in own] == expected
+        assert [r.pos for r in own] == list(range(len(expected))) and {r.n for r in own} == {len(expected)}
+
+
+def test_copies_are_spread_over_partitions(spark, tmp_path):
+    spark.range(20_000).select(F.lit("E1").alias("eventId"), F.lit(5).alias("v")).write.parquet(str(tmp_path / "t"))
+    rows = with_row_key(spark.read.parquet(str(tmp_path / "t")))
+    placed = rows.repartitionByRange(8, "eventId", "v", "row_key").groupBy(F.spark_partition_id()).count().collect()
+    assert len(placed) == 8 and max(r["count"] for r in placed) < 10_000
+    out = numbered(rows, [F.col("eventId").asc(), F.col("v").asc()])
+    assert out.columns == ["eventId", "v", "pos"]
+    assert out.agg(F.min("pos"), F.max("pos"), F.countDistinct("pos")).first() == (0, 19_999, 20_000)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions import round_half_even
 from txnrisk.operators.labelling import flag_reported, reported_ids
-from txnrisk.operators.ordering import ordered_positions
+from txnrisk.operators.ordering import numbered
 
 
 def fraud_amount_by_account(fraud: DataFrame, account: str = "accountNumber",
@@ -31,8 +31,7 @@ def fraud_count_by_account(fraud: DataFrame, account: str = "accountNumber",
 def fraud_accounts(fraud: DataFrame, account: str = "accountNumber", rank_col: str = "rank") -> DataFrame:
     """Distinct defrauded accounts with their 1-based rank in string order."""
     accounts = fraud.select(account).distinct()
-    bucket = F.substring(F.col(account), 1, 8)
-    ranked = ordered_positions(accounts, [F.col(account).asc()], bucket, pos_col=rank_col)
+    ranked = numbered(accounts, [F.col(account).asc()], pos_col=rank_col)
     return ranked.select((F.col(rank_col) + 1).alias(rank_col), account)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import missing_to_null, normalise_code, unknown_zip
-from txnrisk.operators.ordering import ordered_positions
+from txnrisk.operators.ordering import numbered
 
 CATEGORICAL = ["accountNumber", "mcc", "merchantCountry", "merchantZip", "posEntryMode"]
 NUMERIC = ["transactionAmount", "availableCash"]
@@ -51,9 +51,7 @@ def feature_names(df: DataFrame) -> DataFrame:
                      .alias("feature")).where(F.col("feature").isNotNull()).distinct()
     spark = df.sparkSession
     names = names.unionByName(spark.createDataFrame([(c,) for c in NUMERIC], "feature string"))
-    # Names share long prefixes ('accountNumber=A000...'), so buckets use 24 characters.
-    ranked = ordered_positions(names, [F.col("feature").asc()], F.substring(F.col("feature"), 1, 24),
-                               pos_col="index")
+    ranked = numbered(names, [F.col("feature").asc()], pos_col="index")
     return ranked.select(F.col("index").cast("int"), "feature")
 
 

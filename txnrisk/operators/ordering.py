@@ -1,12 +1,17 @@
 """Global and per-group positions without a single-partition window.
 
 A window with no partition runs in one task, and partitioning by the label is
-no better when almost every row is legitimate. ``ordered_positions`` instead
-cuts the order into value-derived buckets (a bucket expression that never
-decreases along the order): it counts each bucket, takes running sums over the
-small bucket table to get each bucket's offset, and numbers rows within their
-bucket. Bucket sizes are bounded by the bucket width, not by the data, and the
-result does not depend on how the input is partitioned.
+no better when almost every row is legitimate. ``numbered`` range-partitions
+the rows by their full order, sorts each partition and writes the result once;
+a row's position is its place in its partition plus the sizes of the partitions
+before it. The partitions follow the data, so a crowded minute or a common id
+prefix is split like anything else.
+
+``ordered_positions``, ``running_sums`` and ``next_values`` serve tables whose
+order has a natural, evenly filled or bounded bucket (a hash, a score between 0
+and 1, a delay): each bucket is counted, running sums over the small bucket
+table give its offset, and rows are numbered within their bucket. They stay lazy
+and write nothing. No result depends on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -16,53 +21,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.sources.tables import PAYMENT_COLUMNS
+from txnrisk.session import saved
+from txnrisk.sources.tables import PAYMENT_COLUMNS, ROW_KEY
 
-# Width of a time bucket: one minute keeps the bucket table under 600k rows a year.
-TIME_BUCKET_MICROS = 60_000_000
+PLACE_BITS = 33  # monotonically_increasing_id counts within a partition in its lower 33 bits
 
-# A bucket holding more rows than the larger of BUCKET_ROWS and 1/MAX_HOT_BUCKETS of
-# the input is split by a finer key. The second bound caps the number of hot
-# buckets, so the table of hot buckets is small enough to broadcast at any scale.
-BUCKET_ROWS = 2_000_000
-MAX_HOT_BUCKETS = 100_000
 
+def numbered(df: DataFrame, order: Sequence[Column], by: Sequence[str] = (), pos_col: str = "pos",
+             total_col: str | None = None) -> DataFrame:
+    """Add a 0-based position in ``order`` within each group of ``by``, and with ``total_col`` the group's size.
 
-def bucketed(df: DataFrame, bucket: Column, fine: Column | None = None, partition_by: Sequence[str] = (),
-             bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add ``_bkt``: ``bucket``, refined by ``fine`` inside buckets that hold too many rows.
-
-    A burst (one minute holding a third of all payments, say) would otherwise be
-    numbered in a single task. ``fine`` must never decrease along the order
-    within a bucket and must not be null. Rows of ordinary buckets get a null
-    refinement, so the bucket table stays as small as before.
+    ``order`` should tell all rows apart but for identical ones. A column
+    ``row_key`` (see ``sources.tables.with_row_key``) spreads many identical rows
+    over partitions; it is not returned. ``by`` is meant for few groups: the
+    broadcast table of offsets has a row for each partition and at most one more
+    for each group.
     """
-    keys = list(partition_by)
-    b = df.withColumn("_bkt", bucket)
-    if fine is None:
-        return b
-    counts = b.groupBy(*keys, "_bkt").agg(F.count("*").alias("_bn"))
-    limit = F.greatest(F.lit(bucket_rows), F.sum("_bn").over(Window.partitionBy()) / F.lit(MAX_HOT_BUCKETS))
-    # At most MAX_HOT_BUCKETS rows by the limit above.
-    hot = (counts.withColumn("_limit", limit).where(F.col("_bn") > F.col("_limit"))
-           .select(*keys, "_bkt", F.lit(True).alias("_hot")))
-    split = b.join(F.broadcast(hot), [*keys, "_bkt"], "left")
-    return split.withColumn("_bkt", F.struct(F.col("_bkt").alias("b"), F.when(F.col("_hot"), fine).alias("f"))
-                            ).drop("_hot")
+    spread = [*[F.col(c).asc() for c in by], *order, *([F.col(ROW_KEY).asc()] if ROW_KEY in df.columns else [])]
+    placed = (df.repartitionByRange(*spread).sortWithinPartitions(*spread).drop(ROW_KEY)
+              .withColumn("_place", F.monotonically_increasing_id()))
+    placed = saved(placed, "numbered")  # read twice below; partitioned anew, the two readings could differ
+    part = F.shiftright("_place", PLACE_BITS)
+    runs = placed.groupBy(*by, part.alias("_part")).agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(
+        *[F.col(c).alias(f"_of_{c}") for c in by], "_part",
+        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+        *([F.sum("_rows").over(group).alias(total_col)] if total_col else []))
+    same = part == F.col("_part")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return placed.join(F.broadcast(offsets), same).select(
+        *[c for c in df.columns if c != ROW_KEY], (F.col("_place") + F.col("_shift")).alias(pos_col), *([total_col] if total_col else []))
 
 
 def ordered_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
                       partition_by: Sequence[str] = (), pos_col: str = "pos",
-                      total_col: str | None = None, fine: Column | None = None,
-                      bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                      total_col: str | None = None) -> DataFrame:
     """Add a 0-based position in ``order`` within each ``partition_by`` group.
 
     ``bucket`` must never decrease along ``order`` within a group. With
-    ``total_col`` the group's row count is added as well. With ``fine``,
-    buckets over ``bucket_rows`` rows are split (see ``bucketed``).
+    ``total_col`` the group's row count is added as well.
     """
     keys = list(partition_by)
-    b = bucketed(df, bucket, fine, keys, bucket_rows)
+    b = df.withColumn("_bkt", bucket)
     counts = b.groupBy(*keys, "_bkt").agg(F.count("*").alias("_bn"))
     # Windows over the bucket table only: one row per (group, bucket).
     running = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,10 +80,6 @@ def ordered_positions(df: DataFrame, order: Sequence[Column], bucket: Column,
     return out.drop("_bkt", "_rn", "_off")
 
 
-def time_bucket(time_col: str = "transactionTime", width_micros: int = TIME_BUCKET_MICROS) -> Column:
-    return F.floor(F.unix_micros(F.col(time_col)) / F.lit(width_micros)).cast("bigint")
-
-
 def labelled_order() -> list[Column]:
     """Time order of labelled rows: time, id, report time and amount, then the rest.
 
@@ -93,59 +92,9 @@ def labelled_order() -> list[Column]:
             + [F.col(c).asc_nulls_last() for c in rest])
 
 
-COPY_CHUNK = 100_000
-
-
-def positions_of_copies(df: DataFrame, order: Sequence[Column], bucket: Column, pos_col: str = "pos",
-                        total_col: str | None = None, fine: Column | None = None,
-                        bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """``ordered_positions`` for input whose identical rows may be very many.
-
-    Identical rows are collapsed first (map-side, so a hot group of copies
-    shrinks before any shuffle); distinct rows are numbered by the running sum
-    of copy counts along ``order``; each distinct row then expands back into its
-    copies with consecutive positions. Large copy groups are cut into chunks
-    that are spread over tasks before expanding, so no single task produces a
-    hot group's rows. ``fine`` splits buckets of many distinct rows, as in
-    ``ordered_positions``.
-    """
-    cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    starts = running_sums(distinct, order, bucket, ["_copies"], inclusive=False, suffix="_before",
-                          totals=True, fine=fine, bucket_rows=bucket_rows)
-    if total_col:
-        starts = starts.withColumnRenamed("_copies_total", total_col)
-    chunks = (starts.withColumn("_chunk", F.explode(F.sequence(
-        F.lit(0), F.floor((F.col("_copies") - 1) / F.lit(COPY_CHUNK)).cast("int"))))
-        .repartition(F.col("_chunk"), F.col("_copies_before")))
-    lo = F.col("_chunk") * F.lit(COPY_CHUNK)
-    hi = F.least(lo + F.lit(COPY_CHUNK), F.col("_copies")) - 1
-    rows = chunks.withColumn("_i", F.explode(F.sequence(lo, hi)))
-    out = rows.withColumn(pos_col, (F.col("_copies_before") + F.col("_i")).cast("bigint"))
-    keep = cols + [pos_col] + ([total_col] if total_col else [])
-    if total_col:
-        out = out.withColumn(total_col, F.col(total_col).cast("bigint"))
-    return out.select(*keep)
-
-
-def time_fine(time_col: str = "transactionTime", key: str = "eventId") -> Column:
-    """Finer key inside a crowded minute: the exact time, then the first two characters of the id.
-
-    It never decreases along an order by time and then id.
-    """
-    return F.struct(F.unix_micros(F.col(time_col)).alias("t"), F.substring(F.col(key), 1, 2).alias("k"))
-
-
-def time_position(labelled: DataFrame, pos_col: str = "pos", total_col: str | None = None,
-                  bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Labelled rows with their global 0-based position in time order.
-
-    Exact copies of a payment (and of its report) are numbered as a group, so
-    a burst of re-sent rows never lands whole in one task; a minute crowded
-    with distinct payments is split by exact time and id prefix.
-    """
-    return positions_of_copies(labelled, labelled_order(), time_bucket(), pos_col=pos_col,
-                               total_col=total_col, fine=time_fine(), bucket_rows=bucket_rows)
+def time_position(labelled: DataFrame, pos_col: str = "pos", total_col: str | None = None) -> DataFrame:
+    """Labelled rows with their global 0-based position in time order."""
+    return numbered(labelled, labelled_order(), pos_col=pos_col, total_col=total_col)
 
 
 SPLITS = ("train", "validation", "test1", "test2")
@@ -185,45 +134,25 @@ def split_sizes(labelled: DataFrame, periods: int = 12) -> DataFrame:
         & ((F.col("train") + F.col("validation")) == F.col("full_train")))
 
 
-def sort_by_time(df: DataFrame, time_col: str, key: str = "eventId", seq_col: str = "seq",
-                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """1-based sequence number in order of time (nulls last), then key, then the other columns.
-
-    Rows without a time are bucketed by the first characters of their key, so
-    they are spread over many buckets as well.
-    """
-    rest = [c for c in df.columns if c not in (time_col, key)]
-    order = ([F.col(time_col).asc_nulls_last(), F.col(key).asc_nulls_last()]
-             + [F.col(c).asc_nulls_last() for c in rest])
-    no_time = F.col(time_col).isNull()
-    bucket = F.struct(
-        no_time.cast("int").alias("n"),
-        F.coalesce(time_bucket(time_col), F.lit(0).cast("bigint")).alias("t"),
-        F.when(no_time, F.coalesce(F.substring(F.col(key), 1, 3), F.lit(""))).otherwise(F.lit("")).alias("k"),
-    )
-    # Inside a crowded bucket: the exact time, then the key's first two characters,
-    # null keys last (rows without a time have a constant time here).
-    fine = F.struct(F.coalesce(F.unix_micros(F.col(time_col)), F.lit(0).cast("bigint")).alias("t"),
-                    F.col(key).isNull().alias("n"),
-                    F.coalesce(F.substring(F.col(key), 1, 2), F.lit("")).alias("k"))
-    out = ordered_positions(df, order, bucket, pos_col=seq_col, fine=fine, bucket_rows=bucket_rows)
+def sort_by_time(df: DataFrame, time_col: str, key: str = "eventId", seq_col: str = "seq") -> DataFrame:
+    """1-based sequence number in order of time (nulls last), then key, then the other columns."""
+    rest = [c for c in df.columns if c not in (time_col, key, ROW_KEY)]
+    out = numbered(df, [F.col(c).asc_nulls_last() for c in (time_col, key, *rest)], pos_col=seq_col)
     return out.withColumn(seq_col, F.col(seq_col) + 1)
 
 
 def running_sums(df: DataFrame, order: Sequence[Column], bucket: Column, cols: Sequence[str],
                  partition_by: Sequence[str] = (), inclusive: bool = True,
-                 suffix: str = "_cum", totals: bool = False, fine: Column | None = None,
-                 bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                 suffix: str = "_cum", totals: bool = False) -> DataFrame:
     """Add, for each of ``cols``, its running sum along ``order`` within each group.
 
     Works like ``ordered_positions``: bucket totals are summed over the small
     bucket table and added to running sums within each bucket. With
     ``inclusive`` False the row's own value is left out. With ``totals`` each
-    column's group total is added as ``<col>_total``. With ``fine``, buckets
-    over ``bucket_rows`` rows are split (see ``bucketed``).
+    column's group total is added as ``<col>_total``.
     """
     keys = list(partition_by)
-    b = bucketed(df, bucket, fine, keys, bucket_rows)
+    b = df.withColumn("_bkt", bucket)
     bucket_totals = b.groupBy(*keys, "_bkt").agg(*[F.sum(c).alias(f"_bt_{c}") for c in cols])
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     group = Window.partitionBy(*keys)

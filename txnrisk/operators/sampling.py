@@ -18,17 +18,20 @@ about the quota plus one bin of rows per group.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from txnrisk.operators.ordering import ordered_positions
+from txnrisk.operators.ordering import numbered, ordered_positions
 from txnrisk.session import ensure_checkpoint_dir
 
 HASH_BUCKETS = 1 << 24
+CUT_BINS = 1 << 12
 MAX_HALVINGS = 60
 
 
@@ -113,33 +116,49 @@ def holdout_quotas(counts: dict, test_size: float = 0.2) -> tuple[int, dict]:
     return h, quota
 
 
+def within_quota(df: DataFrame, group: str, key: str, u: Column,
+                 quotas_of: Callable[[dict], dict]) -> Column:
+    """A condition true for each group's ``quota`` rows with the smallest ``u`` (ties by ``key``, which is unique).
+
+    ``group`` has few values; ``quotas_of`` maps their sizes to quotas. One pass
+    counts the hash values in bins, a second ranks only the bin in which a
+    group's quota ends and finds its last row. Other rows are just compared with it.
+    """
+    bin_of = F.floor(u * F.lit(CUT_BINS)).cast("int")
+    bins = defaultdict(dict)
+    for value, b, n in df.groupBy(group, bin_of.alias("_bin")).count().collect():
+        bins[value][b] = n
+    ends = {}
+    for value, quota in quotas_of({g: sum(counts.values()) for g, counts in bins.items()}).items():
+        for b in sorted(bins[value]) if quota else ():
+            if quota <= bins[value][b]:
+                ends[value] = b, quota
+                break
+            quota -= bins[value][b]
+    if not ends:
+        return F.lit(False)
+    either = lambda conditions: reduce(Column.__or__, conditions)
+    near = df.where(either(F.col(group).eqNullSafe(F.lit(g)) & (bin_of == b) for g, (b, _) in ends.items()))
+    ranked = ordered_positions(near.select(group, key, u.alias("_u")), [F.col("_u").asc(), F.col(key).asc()],
+                               F.floor(F.col("_u") * F.lit(HASH_BUCKETS)).cast("bigint"), partition_by=[group], pos_col="_rank")
+    last = ranked.where(either(F.col(group).eqNullSafe(F.lit(g)) & (F.col("_rank") == left - 1) for g, (_, left) in ends.items()))
+    return either(F.col(group).eqNullSafe(F.lit(r[group])) & ((u < r["_u"]) | ((u == r["_u"]) & (F.col(key) <= r[key])))
+                  for r in last.collect())
+
+
 def stratified_holdout(df: DataFrame, label: str = "fraudCase", key: str = "pos",
                        test_size: float = 0.2, seed: int = 0, split_col: str = "split") -> DataFrame:
     """Add ``split`` = 'holdout' for an exact stratified share of rows, else 'train'."""
-    u = df.withColumn("_u", uniform_hash(seed, "holdout", F.col(key)))
-
-    def quotas(sizes):
-        _, quota = holdout_quotas({g[0]: n for g, n in sizes.items()}, test_size)
-        return {(c,): q for c, q in quota.items()}
-
-    picked = smallest_by_hash(u, [label], "_u", [key], quotas)
-    marks = picked.select(key).withColumn("_held", F.lit(True))
-    return (u.join(marks, key, "left")
-            .withColumn(split_col, F.when(F.col("_held"), F.lit("holdout")).otherwise(F.lit("train")))
-            .drop("_u", "_held"))
+    held = within_quota(df, label, key, uniform_hash(seed, "holdout", F.col(key)), lambda sizes: holdout_quotas(sizes, test_size)[1])
+    return df.withColumn(split_col, F.when(held, F.lit("holdout")).otherwise(F.lit("train")))
 
 
 def undersample(df: DataFrame, label: str = "fraudCase", key: str = "pos", seed: int = 0) -> DataFrame:
     """Every row of the smaller class and as many rows of the larger, drawn without replacement."""
-    u = df.withColumn("_u", uniform_hash(seed, "undersample", F.col(key)))
-
     def quotas(sizes):
-        if len(sizes) < 2:
-            return {}
-        small = min(sizes.values())
-        return {g: small for g in sizes}
+        return dict.fromkeys(sizes, min(sizes.values())) if len(sizes) > 1 else {}
 
-    return smallest_by_hash(u, [label], "_u", [key], quotas).drop("_u")
+    return df.where(within_quota(df, label, key, uniform_hash(seed, "undersample", F.col(key)), quotas))
 
 
 def fold_sizes(n: int, offset: int, folds: int = 5) -> list[int]:
@@ -156,8 +175,7 @@ def stratified_folds(df: DataFrame, label: str = "fraudCase", pos: str = "pos",
     """
     stats = df.groupBy(label).agg(F.count("*").alias("n"), F.min(pos).alias("first")).collect()
     stats = sorted(stats, key=lambda r: r["first"])
-    bucket = F.floor(F.col(pos) / F.lit(4096)).cast("bigint")
-    ranked = ordered_positions(df, [F.col(pos).asc()], bucket, partition_by=[label], pos_col="_r")
+    ranked = numbered(df, [F.col(pos).asc()], by=[label], pos_col="_r")
     expr = None
     offset = 0
     for r in stats:

@@ -85,7 +85,7 @@ FROM ({LABELLED_SQL})
 
 def select_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model inputs and target of each labelled row, keyed by its time position."""
-    positioned = time_position(Inputs(spark, source_dir).labelled)
+    positioned = time_position(Inputs(spark, source_dir).labelled_rows)
     cleaned = labelling.fill_unknown(positioned, "merchantZip")
     return cleaned.select("pos", "accountNumber", "mcc", "merchantCountry", "merchantZip",
                           "posEntryMode", "transactionAmount", "availableCash", "fraudCase")
@@ -93,7 +93,7 @@ def select_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _features_positioned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return time_position(Inputs(spark, source_dir).labelled)
+    return time_position(Inputs(spark, source_dir).labelled_rows)
 
 
 ENCODE_FEATURES_SQL = """

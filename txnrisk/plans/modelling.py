@@ -38,9 +38,8 @@ class Prepared:
 
 def prepare(spark: SparkSession, source_dir: str) -> Prepared:
     """Labelled rows with pos, slice, label and feature vector, checkpointed."""
-    labelled = Inputs(spark, source_dir).labelled
-    encoder = features.fit_encoder(features.model_frame(labelled))
-    split = ordering.chronological_split(labelled)
+    split = ordering.chronological_split(Inputs(spark, source_dir).labelled_rows)
+    encoder = features.fit_encoder(features.model_frame(split))
     encoded = encoder.transform(features.model_frame(split)).select(
         "pos", "eventId", "transactionTime", "fraudCase", "label", "features", "split")
     ensure_checkpoint_dir(spark)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import ordering, sampling
 from txnrisk.plans.inputs import Inputs
+from txnrisk.sources.tables import with_row_key
 
 LABELLED_SQL = """
 SELECT p.*, r.reportedTime, r.reportedTime IS NOT NULL AS fraudCase
@@ -29,7 +30,7 @@ SELECT pos, eventId, transactionTime, reportedTime, transactionAmount, fraudCase
 
 def time_position(spark: SparkSession, source_dir: str) -> DataFrame:
     """Global 0-based position of every labelled row in time order."""
-    positioned = ordering.time_position(Inputs(spark, source_dir).labelled)
+    positioned = ordering.time_position(Inputs(spark, source_dir).labelled_rows)
     return positioned.select("pos", "eventId", "transactionTime", "reportedTime",
                              "transactionAmount", "fraudCase")
 
@@ -45,7 +46,7 @@ FROM ({POSITIONED_SQL})
 
 def chronological_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train, validation and two test slices of the time-ordered labelled rows."""
-    split = ordering.chronological_split(Inputs(spark, source_dir).labelled)
+    split = ordering.chronological_split(Inputs(spark, source_dir).labelled_rows)
     return split.select("pos", "eventId", "fraudCase", "split")
 
 
@@ -65,14 +66,14 @@ def split_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 def stratified_holdout_split(spark: SparkSession, source_dir: str, test_size: float = 0.2,
                              seed: int = 0) -> DataFrame:
     """Shuffled 80/20 split of all labelled rows with exact class quotas."""
-    positioned = ordering.time_position(Inputs(spark, source_dir).labelled)
+    positioned = ordering.time_position(Inputs(spark, source_dir).labelled_rows)
     rows = positioned.select("pos", "eventId", "fraudCase")
     return sampling.stratified_holdout(rows, "fraudCase", "pos", test_size, seed).select(
         "pos", "eventId", "fraudCase", "split")
 
 
 def train_slice(spark: SparkSession, source_dir: str) -> DataFrame:
-    split = ordering.chronological_split(Inputs(spark, source_dir).labelled)
+    split = ordering.chronological_split(Inputs(spark, source_dir).labelled_rows)
     return split.where(F.col("split") == "train")
 
 
@@ -108,7 +109,7 @@ def undersample_majority(spark: SparkSession, source_dir: str, seed: int = 0) ->
 def random_review_samples(spark: SparkSession, source_dir: str, k: int = 400, trials: int = 30,
                           seed: int = 0) -> DataFrame:
     """Thirty random samples of min(k, rows) rows per test period."""
-    split = ordering.chronological_split(Inputs(spark, source_dir).labelled)
+    split = ordering.chronological_split(Inputs(spark, source_dir).labelled_rows)
     period = (F.when(F.col("split") == "test1", F.lit(1))
               .when(F.col("split") == "test2", F.lit(2)))
     rows = split.select(period.alias("period"), "pos", "fraudCase").where(F.col("period").isNotNull())
@@ -133,8 +134,8 @@ FROM reports
 def sort_payments_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments and reports, each numbered in ascending time order."""
     inp = Inputs(spark, source_dir)
-    pays = ordering.sort_by_time(inp.payments, "transactionTime").select(
+    pays = ordering.sort_by_time(with_row_key(inp.payments), "transactionTime").select(
         F.lit("payment").alias("source"), "seq", "eventId", F.col("transactionTime").alias("time"))
-    reps = ordering.sort_by_time(inp.reports, "reportedTime").select(
+    reps = ordering.sort_by_time(with_row_key(inp.reports), "reportedTime").select(
         F.lit("report").alias("source"), "seq", "eventId", F.col("reportedTime").alias("time"))
     return pays.unionByName(reps)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,6 +43,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/txnrisk-scratch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written below the shared folder and read back.
+
+    Later steps then start from files that every executor reaches, so a lost
+    executor costs its running tasks and not the steps before them.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder."""
     if spark.sparkContext.getCheckpointDir() is None:
@@ -55,7 +66,9 @@ def recommended_settings(input_bytes: int, total_cores: int,
 
     Shuffle partitions are chosen so that each holds about ``partition_bytes``
     of input (at least two per core); adaptive execution then merges small
-    partitions and splits skewed ones at run time.
+    partitions and splits skewed ones at run time. Review queues of up to a
+    million payments a month are trimmed before the shuffle (Spark's own limit is
+    1000), and checkpoints go once nothing refers to them.
     """
     shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
     return {
@@ -65,4 +78,6 @@ def recommended_settings(input_bytes: int, total_cores: int,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

@@ -47,6 +47,8 @@ SCORE_FEED_SCHEMA = StructType([
 
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 
+ROW_KEY = "row_key"
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Path of a table stored as ``<source_dir>/<name>.parquet``."""
@@ -58,6 +60,16 @@ def bind_by_name(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def with_row_key(df: DataFrame, name: str = ROW_KEY) -> DataFrame:
+    """A scanned table with a hash of each row's place in its files.
+
+    It tells identical rows apart and is the same whenever the scan is repeated.
+    Text files don't count their rows; there it tells only their splits apart.
+    """
+    place = "row_index" if "row_index" in df.select("_metadata").schema[0].dataType.names else "file_block_start"
+    return df.withColumn(name, F.xxhash64("_metadata.file_path", f"_metadata.{place}"))
+
+
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return bind_by_name(spark.read.parquet(path), schema)
 
