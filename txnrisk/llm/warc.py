@@ -133,9 +133,13 @@ def parse_record(data: bytes) -> dict:
 
 
 def trained_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from at most ``SAMPLE_PAGES`` pages of at most ``SAMPLE_PAGE_BYTES``, picked by hash; empty if they are too few."""
-    sample = (pages.where(F.octet_length("html").between(1, SAMPLE_PAGE_BYTES)).select("html", F.xxhash64("page_id", "html").alias("hash"))
-              .orderBy("hash").limit(SAMPLE_PAGES).collect())
+    """A dictionary from about ``SAMPLE_PAGES`` pages picked by hash, without longer ones than ``SAMPLE_PAGE_BYTES``; empty if they are too few.
+
+    The share of pages to pick follows from their number, so each task sends the driver only its part of the sample.
+    """
+    place = F.pmod(F.xxhash64(F.lit("dictionary"), "page_id"), F.lit(1 << 30)) / (1 << 30)
+    picked = pages.where((place * pages.count() < SAMPLE_PAGES) & F.octet_length("html").between(1, SAMPLE_PAGE_BYTES))
+    sample = picked.groupBy("page_id").agg(F.min("html").alias("html")).sort("page_id").collect()  # repeated ids count once
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r.html.encode() for r in sample]).as_bytes()
     except (zstandard.ZstdError, ValueError):
