@@ -18,7 +18,7 @@ common passage has no more than a row for each block.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -107,14 +107,18 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     starts, ends = np.array([0]), np.array([n])
     for length in range(limit):
         sizes = ends - starts
-        rows = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        last = following[rows] >= np.repeat(ends, sizes)
-        if length:
-            last &= before[rows] != BETWEEN
-        rows, low = rows[last], np.repeat(starts, sizes)[last]
+        alone, sizes = starts[sizes == 1], sizes[sizes > 1]
+        wide_starts, wide_ends = starts[ends - starts > 1], ends[ends - starts > 1]
+        rows = np.arange(sizes.sum()) + np.repeat(wide_starts - np.cumsum(sizes) + sizes, sizes)
+        last = following[rows] >= np.repeat(wide_ends, sizes)  # of its byte in the interval
+        rows, low = np.append(alone, rows[last]), np.append(alone, np.repeat(wide_starts, sizes)[last])
         new = shared[to[rows] + 1] == UNPARTED
+        if length:
+            new &= before[rows] != BETWEEN
         rows, low = rows[new], low[new]
-        starts, ends = np.searchsorted(rows_of, before[rows].astype(np.int64) * n + low), to[rows] + 1
+        starts, ends = to[rows], to[rows] + 1
+        inner = np.flatnonzero(rows != low)  # the byte may occur further ahead in the interval
+        starts[inner] = np.searchsorted(rows_of, before[rows[inner]].astype(np.int64) * n + low[inner])
         shared[ends] = length
     return shared[:n]
 
@@ -135,6 +139,7 @@ def repeated_windows(texts: list[bytes], keys: np.ndarray, min_bytes: int) -> li
 
 BLOCK = "block string, doc_id array<bigint>, hash array<bigint>, n_bytes array<bigint>, data binary, anchors array<bigint>, segments array<bigint>"
 FOUND = "block string, place int, start bigint, size int, doc_id bigint, hash bigint, bucket bigint, content binary"
+SPAN = "block string, place int, start bigint, size int"
 
 
 def _blocks(docs: DataFrame, min_bytes: int) -> DataFrame:
@@ -189,8 +194,11 @@ def _order(doc_id: int | None, text_hash: int, start: int) -> tuple[int, int, in
     return -1 << 63 if doc_id is None else doc_id, text_hash, start
 
 
-def _compared(min_bytes: int):
-    """Task that finds a block's repeats within the block (``bucket`` is null) and lists the segments to be compared with other blocks."""
+def _candidates(min_bytes: int):
+    """Task that finds the repeats within a block, and lists the segments to be compared with other blocks.
+
+    Repeats have no ``content``.
+    """
     def rows(block: dict) -> Iterator[tuple]:
         sizes = block["n_bytes"]
         data = np.frombuffer(zstandard.decompress(block["data"]), np.uint8) if sum(sizes) else np.zeros(0, np.uint8)
@@ -201,48 +209,50 @@ def _compared(min_bytes: int):
         known, inverse, counts = np.unique(anchors, return_inverse=True, return_counts=True)
         wanted = (np.isin(known, np.fromiter(elsewhere, np.int64, len(elsewhere))) | (counts > 1))[inverse]
         edges = np.cumsum([0, *(len(p[0]) for p in parts)])
+        order = sorted(range(len(sizes)), key=lambda k: _order(block["doc_id"][k], block["hash"][k], 0))
+        repeats: list[list[tuple[int, int]]] = [[] for _ in sizes]
         contents: dict[int, dict[bytes, list[tuple]]] = {}
-        for k in sorted(range(len(sizes)), key=lambda k: _order(block["doc_id"][k], block["hash"][k], 0)):
+
+        def settle(found: dict[bytes, list[tuple]], content: bytes, k: int, start: int) -> None:
+            """Note a first occurrence; a later one is a repeat. Rows that agree in id and text are one document."""
+            homes = found.setdefault(content, [])
+            own = block["doc_id"][k], block["hash"][k]
+            if homes and (homes[0][1] < start or homes[0][3:] != own):
+                repeats[k].append((start, start + len(content)))
+            else:
+                homes.append((k, start, len(content), *own))
+
+        for k in order:
             chosen = np.flatnonzero(wanted[edges[k]:edges[k + 1]])
             text = data[ends[k] - sizes[k]:ends[k]].tobytes() if len(chosen) else b""
             for anchor, start, end in zip(*(x[chosen].tolist() for x in parts[k])):
-                yield from settle(contents.setdefault(anchor, {}), text[start:end], k, start, block)
+                settle(contents.setdefault(anchor, {}), text[start:end], k, start)
+        windows: dict[bytes, list[tuple]] = {}
+        crowded = []
         for anchor, found in contents.items():
-            if not elsewhere.get(anchor, len(found) > ANCHOR_SEGMENTS):
-                if anchor in elsewhere or len(found) > 1:
-                    yield from ((*home, anchor, content) for content, homes in found.items() for home in homes)
-                continue
-            windows: dict[bytes, list[tuple]] = {}
-            for content, place, start in sorted(((c, h[0], h[1]) for c, homes in found.items() for h in homes),
-                                                key=lambda x: _order(block["doc_id"][x[1]], block["hash"][x[1]], x[2])):
-                for at in range(len(content) - min_bytes + 1):
-                    yield from settle(windows, content[at:at + min_bytes], place, start + at, block)
-            yield from ((*home, xxhash.xxh3_64_intdigest(window) - (1 << 63), window) for window, homes in windows.items() for home in homes)
-
-    def settle(found: dict[bytes, list[tuple]], content: bytes, k: int, start: int, block: dict) -> Iterator[tuple]:
-        """Note a first occurrence; a later one is a repeat. Rows that agree in id and text are one document."""
-        row = k, start, len(content), block["doc_id"][k], block["hash"][k]
-        homes = found.setdefault(content, [])
-        if homes and _order(*homes[0][3:], homes[0][1]) < _order(*row[3:], start):
-            yield *row, None, None
-        else:
-            homes.append(row)
+            if elsewhere.get(anchor, len(found) > ANCHOR_SEGMENTS):
+                crowded += [(home[0], home[1], content) for content, homes in found.items() for home in homes]
+            elif anchor in elsewhere or len(found) > 1:
+                yield from ((*home, anchor, content) for content, homes in found.items() for home in homes)
+        place = {k: i for i, k in enumerate(order)}
+        for k, start, content in sorted(crowded, key=lambda c: (place[c[0]], c[1])):
+            for at in range(len(content) - min_bytes + 1):
+                settle(windows, content[at:at + min_bytes], k, start + at)
+        yield from ((*home, xxhash.xxh3_64_intdigest(window) - (1 << 63), window) for window, homes in windows.items() for home in homes)
+        for k, own in enumerate(repeats):
+            yield from ((k, start, end - start, None, None, k, None) for start, end in _merged(sorted(own)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 block = batch.slice(k, 1).to_pylist()[0]
-                found = list(rows(block))
-                columns = list(zip(*found)) if found else [[]] * 7
-                kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array([block["block"]] * len(found), pa.string()), *map(pa.array, columns, kinds)],
-                                                 [c.split()[0] for c in FOUND.split(", ")])
+                yield _as_batch([(block["block"], *row) for row in rows(block)], FOUND)
 
     return scan
 
 
 def _repeats(min_bytes: int):
-    """Task that compares the segments of each bucket and yields the stretches that occur earlier."""
+    """Task that compares the segments of each bucket and yields all stretches that occur earlier."""
     def compare(entries: list[tuple]) -> Iterator[tuple]:
         ranks = {doc: k for k, doc in enumerate(sorted({_order(e[4], e[5], 0) for e in entries}))}
         keys = [(ranks[_order(e[4], e[5], 0)] << 32) + e[2] for e in entries]
@@ -257,28 +267,44 @@ def _repeats(min_bytes: int):
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], found.view(np.int8), [0]])))
                 yield from ((block, place, start + a, b - a + min_bytes - 1) for a, b in edges.reshape(-1, 2).tolist())
 
-    def as_batch(found: list[tuple]) -> pa.RecordBatch:
-        kinds = {"block": pa.string(), "place": pa.int32(), "start": pa.int64(), "size": pa.int32()}
-        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in enumerate(kinds.values())], list(kinds))
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries, size = [], 0
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, bucket in groupby(rows, lambda row: row[6]):
             bucket = list(bucket)
+            if known := [row[:4] for row in bucket if row[7] is None]:
+                yield _as_batch(known, SPAN)
+                bucket = [row for row in bucket if row[7] is not None]
             if len(bucket) > 1:
                 own = sum(len(row[7]) + 1 for row in bucket)
-                if size and size + own > SLICE_BYTES:
-                    yield as_batch(list(compare(entries)))
+                if size and size + own > SLICE_BYTES // 4:
+                    yield _as_batch(list(compare(entries)), SPAN)
                     entries, size = [], 0
                 entries += bucket
                 size += own
         if entries:
-            yield as_batch(list(compare(entries)))
+            yield _as_batch(list(compare(entries)), SPAN)
 
     return scan
 
 
+def _as_batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
+    kinds = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()}
+    names, types = zip(*(column.split() for column in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kinds[t]) for k, t in enumerate(types)], names)
+
+
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest stretches that sorted spans make up together."""
+    runs: list[tuple[int, int]] = []
+    for start, end in spans:
+        if runs and start <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(end, runs[-1][1])
+        else:
+            runs.append((start, end))
+    return runs
+
+
 def without_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``kept`` (bytes) and ``spans`` (``start``, ``end``) of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -292,11 +318,8 @@ def without_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     """
     blocks = saved(_blocks(docs, min_bytes), "blocks")
     texts = blocks.drop("anchors", "segments")
-    found = saved(texts.join(_shared_anchors(blocks), "block", "left").mapInArrow(_compared(min_bytes), FOUND), "segments")
-    spans = ["block", "place", "start", "size"]
-    others = found.where("bucket IS NOT NULL").repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _repeats(min_bytes), "block string, place int, start bigint, size int")
-    removed = found.where("bucket IS NULL").select(spans).unionByName(others)
+    candidates = texts.join(_shared_anchors(blocks), "block", "left").mapInArrow(_candidates(min_bytes), FOUND)
+    removed = candidates.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_repeats(min_bytes), SPAN)
     removed = removed.groupBy("block").agg(F.collect_list(F.struct("place", "start", "size")).alias("removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,7 +328,7 @@ def without_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
                 column = {name: batch.column(name)[k] for name in ("doc_id", "n_bytes", "data", "removed")}
                 sizes = column["n_bytes"].values.to_numpy()
                 data = zstandard.decompress(column["data"].as_buffer()) if sizes.sum() else b""
-                runs = _merged(column["removed"], len(sizes))
+                runs = _runs(column["removed"], len(sizes))
                 kept, at = [], 0
                 for size, own in zip(sizes.tolist(), runs):
                     edges = [at, *(at + x for run in own for x in run), at + size]
@@ -318,18 +341,15 @@ def without_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES) -> Dat
     return texts.join(removed, "block", "left").mapInArrow(cut, "doc_id bigint, n_bytes bigint, kept binary, spans array<struct<start: bigint, end: bigint>>")
 
 
-def _merged(removed: pa.ListScalar, n: int) -> list[list[tuple[int, int]]]:
+def _runs(removed: pa.ListScalar, n: int) -> list[list[tuple[int, int]]]:
     """The longest removed stretches of each of ``n`` documents."""
-    runs: list[list[tuple[int, int]]] = [[] for _ in range(n)]
+    spans: list[list[tuple[int, int]]] = [[] for _ in range(n)]
     if removed.is_valid:
         place, start, size = (removed.values.field(c).to_numpy().astype(np.int64) for c in ("place", "start", "size"))
         order = np.lexsort((start, place))
         for k, a, b in zip(place[order].tolist(), start[order].tolist(), (start + size)[order].tolist()):
-            if runs[k] and a <= runs[k][-1][1]:
-                runs[k][-1] = runs[k][-1][0], max(b, runs[k][-1][1])
-            else:
-                runs[k].append((a, b))
-    return runs
+            spans[k].append((a, b))
+    return [_merged(own) for own in spans]
 
 
 def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
