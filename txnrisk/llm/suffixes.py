@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from txnrisk.llm.common import SLICE_BYTES, read_table, saved, utf8
 
 MIN_BYTES = 100
-BLOCK_BYTES = 16 * SLICE_BYTES
+BLOCK_BYTES = 32 * SLICE_BYTES
 ANCHOR_SEGMENTS = 1000
 BETWEEN = 255  # parts the segments; no byte of UTF-8
 UNPARTED = -1
@@ -50,10 +50,10 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def segments(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, start and end of each run of windows with the same anchor. Long texts are cut in slices."""
+def segments(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, start and end of each run of windows with the same anchor, and a hash of both its ends. Long texts are cut in slices."""
     size = 1 << ((min_bytes // 3).bit_length() - 1)
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for low in range(0, len(data) - min_bytes + 1, SLICE_BYTES):
         hashes = gram_hashes(data[low:low + SLICE_BYTES + min_bytes - 1], size)
         smallest = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(len(hashes), dtype=np.uint64)  # of equal ones the first
@@ -64,9 +64,10 @@ def segments(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray,
             reach, step = reach - step, 2 * step
         first = np.flatnonzero(np.append(True, smallest[1:] != smallest[:-1]))
         last = np.append(first[1:], len(smallest)) - 1
-        found.append((hashes[(smallest[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)], low + first, low + last + min_bytes))
-    anchors, starts, ends = map(np.concatenate, zip(*found))
-    return anchors.view(np.int64), starts, ends
+        at = (smallest[first] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        found.append((hashes[at], low + first, low + last + min_bytes, hashes[first] * np.uint64(3) + hashes[last + min_bytes - size]))
+    anchors, starts, ends, marks = map(np.concatenate, zip(*found))
+    return anchors.view(np.int64), starts, ends, marks.view(np.int64)
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -96,15 +97,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     """
     n = len(text)
     before = text[order - 1]  # the transform
-    by_byte = np.argsort(before, kind="stable")
-    to = np.empty(n, np.int64)
-    to[by_byte] = np.arange(n)
-    following = np.full(n, n)  # the next row with the same byte
+    by_byte = np.argsort(before, kind="stable").astype(np.int32)
+    to = np.empty(n, np.int32)
+    to[by_byte] = np.arange(n, dtype=np.int32)
+    following = np.full(n, n, np.int32)  # the next row with the same byte
     same = before[by_byte[1:]] == before[by_byte[:-1]]
     following[by_byte[:-1][same]] = by_byte[1:][same]
     rows_of = before[by_byte].astype(np.int64) * n + by_byte
-    shared = np.full(n + 1, UNPARTED)
-    starts, ends = np.array([0]), np.array([n])
+    shared = np.full(n + 1, UNPARTED, np.int16)
+    starts, ends = np.array([0], np.int32), np.array([n], np.int32)
     for length in range(limit):
         sizes = ends - starts
         alone, sizes = starts[sizes == 1], sizes[sizes > 1]
@@ -116,8 +117,8 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         if length:
             new &= before[rows] != BETWEEN
         rows, low = rows[new], low[new]
-        starts, ends = to[rows], to[rows] + 1
-        inner = np.flatnonzero(rows != low)  # the byte may occur further ahead in the interval
+        starts, ends = to[low], to[rows] + 1
+        inner = np.flatnonzero(before[rows] != before[low])  # the byte first occurs further on in the interval
         starts[inner] = np.searchsorted(rows_of, before[rows[inner]].astype(np.int64) * n + low[inner])
         shared[ends] = length
     return shared[:n]
@@ -137,27 +138,22 @@ def repeated_windows(texts: list[bytes], keys: np.ndarray, min_bytes: int) -> li
     return [repeated[a:b - min_bytes] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
 
 
-BLOCK = "block string, doc_id array<bigint>, hash array<bigint>, n_bytes array<bigint>, data binary, anchors array<bigint>, segments array<bigint>"
-FOUND = "block string, place int, start bigint, size int, doc_id bigint, hash bigint, bucket bigint, content binary"
-SPAN = "block string, place int, start bigint, size int"
+BLOCK = "block bigint, doc_id array<bigint>, hash array<bigint>, n_bytes array<bigint>, data binary, anchors array<bigint>, segments array<bigint>"
+FOUND = "block bigint, place int, start bigint, size int, doc_id bigint, hash bigint, bucket bigint, content binary"
+SPAN = "block bigint, place int, start bigint, size int"
 
 
 def _blocks(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Documents in blocks: ids, hashes and sizes, all texts compressed, and each anchor with the number of its different segments."""
     def pack(ids: list[int | None], texts: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = [np.zeros((0, 2), np.int64)]
-        for text in texts:
-            anchors, starts, ends = segments(text, min_bytes)
-            view = memoryview(text)
-            digests = np.array([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64)
-            pairs.append(np.stack([anchors, digests.view(np.int64)], axis=1))
-        anchors, digests = np.concatenate(pairs).T
-        order = np.lexsort((digests, anchors))
-        anchors, digests = anchors[order], digests[order]
-        other = np.append(True, (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1]))[:len(anchors)]
+        parts = [segments(text, min_bytes) for text in texts]
+        anchors, marks = (np.concatenate([p[k] for p in parts]) for k in (0, 3))
+        order = np.lexsort((marks, anchors))
+        anchors, marks = anchors[order], marks[order]
+        other = np.append(True, (anchors[1:] != anchors[:-1]) | (marks[1:] != marks[:-1]))[:len(anchors)]
         anchors, counts = np.unique(anchors[other], return_counts=True)
         columns = {
-            "block": [uuid.uuid4().hex], "doc_id": pa.array([ids], pa.list_(pa.int64())),
+            "block": [uuid.uuid4().int >> 65], "doc_id": pa.array([ids], pa.list_(pa.int64())),
             "hash": pa.array([[xxhash.xxh3_64_intdigest(t) >> 1 for t in texts]], pa.list_(pa.int64())),
             "n_bytes": pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
             "data": [zstandard.compress(np.concatenate(texts))],
@@ -225,7 +221,7 @@ def _candidates(min_bytes: int):
         for k in order:
             chosen = np.flatnonzero(wanted[edges[k]:edges[k + 1]])
             text = data[ends[k] - sizes[k]:ends[k]].tobytes() if len(chosen) else b""
-            for anchor, start, end in zip(*(x[chosen].tolist() for x in parts[k])):
+            for anchor, start, end in zip(*(x[chosen].tolist() for x in parts[k][:3])):
                 settle(contents.setdefault(anchor, {}), text[start:end], k, start)
         windows: dict[bytes, list[tuple]] = {}
         crowded = []
@@ -253,22 +249,23 @@ def _candidates(min_bytes: int):
 
 def _repeats(min_bytes: int):
     """Task that compares the segments of each bucket and yields all stretches that occur earlier."""
-    def compare(entries: list[tuple]) -> Iterator[tuple]:
+    def compare(entries: list[tuple], differing: set[bytes]) -> Iterator[tuple]:
         ranks = {doc: k for k, doc in enumerate(sorted({_order(e[4], e[5], 0) for e in entries}))}
         keys = [(ranks[_order(e[4], e[5], 0)] << 32) + e[2] for e in entries]
         first: dict[bytes, int] = {}
         for key, entry in zip(keys, entries):
             first[entry[7]] = min(key, first.get(entry[7], key))
-        windows = dict(zip(first, repeated_windows(list(first), np.array([*first.values()]), min_bytes)))
+        texts = sorted(differing)
+        windows = dict(zip(texts, repeated_windows(texts, np.array([first[t] for t in texts]), min_bytes))) if texts else {}
         for key, (block, place, start, size, *_, content) in zip(keys, entries):
             if key > first[content]:
                 yield block, place, start, size
-            elif (found := windows[content]).any():
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], found.view(np.int8), [0]])))
+            elif content in windows and windows[content].any():
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], windows[content].view(np.int8), [0]])))
                 yield from ((block, place, start + a, b - a + min_bytes - 1) for a, b in edges.reshape(-1, 2).tolist())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, size = [], 0
+        entries, differing, size = [], set(), 0
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, bucket in groupby(rows, lambda row: row[6]):
             bucket = list(bucket)
@@ -277,13 +274,16 @@ def _repeats(min_bytes: int):
                 bucket = [row for row in bucket if row[7] is not None]
             if len(bucket) > 1:
                 own = sum(len(row[7]) + 1 for row in bucket)
-                if size and size + own > SLICE_BYTES // 4:
-                    yield _as_batch(list(compare(entries)), SPAN)
-                    entries, size = [], 0
+                if size and size + own > SLICE_BYTES:
+                    yield _as_batch(list(compare(entries, differing)), SPAN)
+                    entries, differing, size = [], set(), 0
                 entries += bucket
                 size += own
+                contents = {row[7] for row in bucket}
+                if len(contents) > 1:  # of copies of one segment, the first is kept whole
+                    differing |= contents
         if entries:
-            yield _as_batch(list(compare(entries)), SPAN)
+            yield _as_batch(list(compare(entries, differing)), SPAN)
 
     return scan
 
