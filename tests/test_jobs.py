@@ -2,7 +2,11 @@
 
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_matches, rows_of
+from txnrisk.operators.review import monthly_report
 from txnrisk.plans import exploration, modelling, profiling, review
 from txnrisk.plans.inputs import Inputs
 
@@ -60,3 +64,13 @@ def test_monthly_report_rerun_keeps_other_periods(spark, data_root, tmp_path):
     one = spark.read.parquet(path).where("period = '2017-06'")
     one.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path)
     assert spark.read.parquet(path).count() == len(first)
+
+
+def test_monthly_report_without_fraud(spark):
+    rows = [(f"{month}-{k}", f"2017-{month:02}", k / 10, month == 4 and k == 9) for month in (3, 4) for k in range(10)]
+    scored = spark.createDataFrame(rows, "eventId string, period string, score double, fraud boolean").withColumn("transactionTime", F.current_timestamp())
+    quiet, other = monthly_report(scored, k=2, trials=3).orderBy("period").collect()
+    assert (quiet.frauds, quiet.precision, quiet.recall) == (0, 0.0, 0.0)
+    assert quiet.balanced_accuracy == pytest.approx(0.8)  # 2 of 10 are flagged: the recall of the only class there is
+    assert quiet.detection_pct is None and quiet.random_pct is None and quiet.lift is None
+    assert (other.precision, other.recall) == (0.5, 1.0)

@@ -153,7 +153,10 @@ def review_share(labelled: DataFrame, k: int = 400, periods: int = 12) -> DataFr
 
 def monthly_report(scored: DataFrame, k: int = 400, trials: int = 30, seed: int = 0,
                    by: str = "period") -> DataFrame:
-    """One row per period: threshold, detection, flag metrics, random control and lift."""
+    """One row per period: threshold, detection, flag metrics, random control and lift.
+
+    In a period without fraud precision and recall are 0, and detection, random control and lift null.
+    """
     det = detection_rate(scored, k, by)
     thr = review_threshold(scored, k, by).select(by, "threshold")
     conf = confusion(threshold_flags(scored, k, by), [by])
@@ -163,13 +166,10 @@ def monthly_report(scored: DataFrame, k: int = 400, trials: int = 30, seed: int
                         m["balanced_accuracy"].alias("balanced_accuracy"))
     rnd = random_baseline(scored, k, trials, seed, by)
     out = det.join(thr, by).join(flags, by).join(rnd.select(by, "rows", "random_rate"), by)
-    has_fraud = F.col("frauds") > 0
     return out.select(
         by, "rows", "frauds", "threshold", "caught",
         F.col("detection_rate").alias("detection_pct"),
-        F.when(has_fraud, F.col("precision")).alias("precision"),
-        F.when(has_fraud, F.col("recall")).alias("recall"),
-        F.when(has_fraud, F.col("balanced_accuracy")).alias("balanced_accuracy"),
+        "precision", "recall", "balanced_accuracy",
         F.col("random_rate").alias("random_pct"),
         F.try_divide(F.col("detection_rate"), F.col("random_rate")).alias("lift"))
 

@@ -39,7 +39,7 @@ def stream_fraud_alerts(spark: SparkSession, source_dir: str, output_dir: str |
     """Alert once per payment whose live score first reaches ``level``."""
     inp = Inputs(spark, source_dir)
     base, checkpoint = stream_dirs(spark, "stream_fraud_alerts", output_dir, source_dir)
-    return alerts.run(spark, pattern or export_glob(source_dir, "score_feed"), inp.payments, f"{base}/alerts",
+    return alerts.run(spark, pattern or export_glob(source_dir, "score_feed"), inp.payments, base,
                       checkpoint, level, max_files)
 
 

@@ -8,7 +8,7 @@ Spark's column pruning and filter pushdown because the projection is a plain
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -92,26 +92,42 @@ def read_score_feed(spark: SparkSession, path: str) -> DataFrame:
 CSV_CODE_COLUMNS = ("mcc", "merchantCountry", "posEntryMode")
 
 
+INTEGER_AS_DECIMAL = "decimal(38,18)"  # holds every bigint, and shows a fraction
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+
+
+def _parsed(text: Column, field: StructField) -> Column:
+    """The typed value of a CSV field; text that is no such value fails the job."""
+    if isinstance(field.dataType, StringType):
+        return text
+    if isinstance(field.dataType, LongType):
+        exact = text.try_cast(INTEGER_AS_DECIMAL)
+        value = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    elif isinstance(field.dataType, DoubleType):
+        value = F.when(text.rlike(DECIMAL_NUMBER) | text.isin(*NOT_FINITE), text.try_cast("double"))
+    else:
+        value = text.try_cast(field.dataType)
+    wrong = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text))
+    return F.when(text.isNotNull() & value.isNull(), wrong.cast(field.dataType)).otherwise(value)
+
+
 def _read_csv_by_header(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # Every field is read as text under its header name, then cast by name:
-    # no schema inference, and no dependence on the column order of the file.
-    # Integer codes are read as numbers would be, so '05' and '5' are one code.
-    from txnrisk.functions import normalise_code
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        c = F.when(c.isin("NA", ""), F.lit(None).cast("string")).otherwise(c)
-        if f.name in CSV_CODE_COLUMNS:
-            c = normalise_code(c)
-        if isinstance(f.dataType, TimestampType):
-            c = F.to_timestamp(c)
-        elif isinstance(f.dataType, LongType):
-            c = c.cast("double").cast("bigint")
-        else:
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(cols)
+    """A CSV export typed by ``schema``, its columns found by their header names.
+
+    Fields may be quoted and then hold commas, line breaks, backslashes and doubled
+    quotes; text comes back as it was written. 'NA' and empty fields are null. Integer
+    codes are read as numbers would be, so '05' and '5' are one code. A field that may hold
+    line breaks can't be cut apart, so each file is read by one task: export large
+    tables as many files. All files of a folder need the same header and line ends.
+    """
+    from txnrisk.functions import missing_to_null, normalise_code
+    options = dict(header=True, inferSchema=False, multiLine=True, quote='"', escape='"', enforceSchema=False,
+                   ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+    windows = spark.read.csv(path, lineSep="\n", **options).columns[-1:]  # reads the header alone
+    raw = spark.read.csv(path, lineSep="\r\n" if windows and windows[0].endswith("\r") else "\n", **options)
+    read = lambda f: normalise_code(F.col(f.name)) if f.name in CSV_CODE_COLUMNS else missing_to_null(F.col(f.name))
+    return raw.select([_parsed(read(f), f).alias(f.name) for f in schema.fields])
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:

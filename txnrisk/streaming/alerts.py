@@ -3,8 +3,9 @@
 A payment alerts once: on the first live score at or above the alert level.
 Each micro-batch writes, per payment, its earliest qualifying row into its own
 batch folder. The alerts are the earliest rows over all folders, so a score that
-arrives late but was given first still counts; account, merchant and amount are
-added when the alerts are read.
+arrives late but was given first still counts. They are written with account,
+merchant and amount as a table that holds each payment once, however often the
+stream was stopped and its payments were scored again.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from txnrisk.operators.scoring import LIVE_MODEL
+from txnrisk.sources.sinks import write_table
 from txnrisk.sources.tables import SCORE_FEED_SCHEMA
 from txnrisk.streaming.common import file_stream, read_batches, run_to_end
 
@@ -45,9 +47,10 @@ def first_hits(hits: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, pattern: str, payments: DataFrame, path: str, checkpoint: str,
         level: float = 0.9, max_files: int | None = None) -> DataFrame:
-    """Process every score file available now; returns all alerts."""
+    """Process every score file available now; writes all alerts to ``<path>/alerts`` and returns them."""
     stream = file_stream(spark, pattern, SCORE_FEED_SCHEMA, max_files)
-    run_to_end(stream, lambda df, bid: alert_batch(df, bid, path, level), checkpoint)
-    first = first_hits(read_batches(spark, path, HIT_SCHEMA))
+    run_to_end(stream, lambda df, bid: alert_batch(df, bid, f"{path}/hits", level), checkpoint)
+    first = first_hits(read_batches(spark, f"{path}/hits", HIT_SCHEMA))
     details = first_payment_details(payments.join(first.select("eventId"), "eventId", "left_semi"))
-    return first.join(details, "eventId", "left").select(*ALERT_COLUMNS)
+    found = first.join(details, "eventId", "left").select(*ALERT_COLUMNS)
+    return spark.read.schema(found.schema).parquet(write_table(found, f"{path}/alerts"))
