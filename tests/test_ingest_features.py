@@ -34,17 +34,3 @@ def test_ingest_payments(spark, data_root, scale, tmp_path):
 def test_ingest_reports(spark, data_root, scale, tmp_path):
     folder = f"{data_root}/{scale}"
     assert_matches(ingest.ingest_reports(spark, folder, str(tmp_path)), ingest.INGEST_REPORTS_SQL, folder)
-
-
-def test_encoder_slots_follow_sorted_names(spark, data_root):
-    from pyspark.ml.functions import vector_to_array
-    from txnrisk.operators import features
-    from txnrisk.plans.inputs import Inputs
-    labelled = Inputs(spark, f"{data_root}/sf0.001").labelled
-    frame = features.model_frame(labelled)
-    enc = features.fit_encoder(frame)
-    names = features.encoder_vocabulary(enc)
-    expected = [r["feature"] for r in features.feature_names(labelled).orderBy("index").collect()]
-    assert names == expected
-    width = len(enc.transform(frame).first()["features"])
-    assert width == len(names)

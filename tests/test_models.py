@@ -1,10 +1,15 @@
 """Model invariants: scores in [0, 1], no row dropped, balanced fits, quality on the planted signal."""
 
+import subprocess
+import sys
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import models, roc
+from txnrisk.operators import features, models, roc
 from txnrisk.plans import modelling
+from txnrisk.plans.inputs import Inputs
 
 
 @pytest.fixture(scope="module")
@@ -13,13 +18,13 @@ def prepared(spark, data_root):
 
 
 def test_prepared_rows_keep_every_labelled_row(spark, data_root, prepared):
-    from txnrisk.plans.inputs import Inputs
     assert prepared.rows.count() == Inputs(spark, f"{data_root}/sf0.01").labelled.count()
-    width = len(prepared.rows.first()["features"])
-    assert width == len(prepared.vocabulary)
 
 
-@pytest.mark.parametrize("spec", [models.decision_tree, models.random_forest, models.logistic_regression])
+BOOSTERS = [partial(models.boosting_early_stop, 25), partial(models.boosting_fixed_rounds, 15)]
+
+
+@pytest.mark.parametrize("spec", [models.decision_tree, models.random_forest, models.logistic_regression, *BOOSTERS])
 def test_validation_quality_and_no_dropped_rows(prepared, spec):
     model, _ = modelling.fit_balanced(spec(), prepared.slice("train"))
     val = prepared.slice("validation")
@@ -41,17 +46,42 @@ def test_balanced_fit_sees_only_train_rows(prepared):
     assert outside == 0
 
 
-def test_unseen_level_scores_like_zero_slots(spark, prepared):
-    from txnrisk.operators import features
-    row = prepared.rows.first()
-    odd = spark.createDataFrame([("A_NEVER_SEEN", "9999", "999", "NEW ZIP", "77", 10.0, 500, True)],
-                                "accountNumber string, mcc string, merchantCountry string, merchantZip string, "
-                                "posEntryMode string, transactionAmount double, availableCash bigint, "
-                                "fraudCase boolean")
-    vec = prepared.encoder.transform(features.model_frame(odd)).first()["features"]
-    nz = {prepared.vocabulary[i] for i in vec.indices}
-    assert nz == {"transactionAmount", "availableCash"}
-    assert row is not None
+def test_encoder_slots(spark, prepared):
+    encoder = features.Encoder.fit(prepared.rows)
+    names = {r["index"]: r["feature"] for r in encoder.names().collect()}
+    assert sorted(names) == list(range(len(names)))
+    assert {*names.values()} == {r.feature for r in features.feature_names(prepared.rows).collect()}
+    odd = prepared.rows.limit(1).select(
+        F.lit("A_NEVER_SEEN").alias("accountNumber"), "mcc", F.lit(None).cast("string").alias("merchantCountry"), F.lit("NEW ZIP").alias("merchantZip"),
+        "posEntryMode", F.lit(10.0).alias("transactionAmount"), F.lit(500.0).alias("availableCash"))
+    row = encoder.transform(odd).first()
+    slots = {names[i]: v for i, v in zip(row.features.indices, row.features.values)}
+    assert slots == {"transactionAmount": 10.0, "availableCash": 500.0, f"mcc={row.mcc}": 1.0, f"posEntryMode={row.posEntryMode}": 1.0}
+
+
+def test_new_payments_are_scored_from_the_saved_copy(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    scored = modelling.score_new_payments(spark, folder, str(tmp_path / "out"))
+    inp = Inputs(spark, folder)
+    new = inp.payments.where("transactionTime >= timestamp'2017-12-01T00:00:00Z'")
+    assert scored.count() == new.count() and scored.where("score < 0 OR score > 1 OR prediction <> (score > 0.5)").count() == 0
+    frauds = inp.reports.where("reportedTime IS NOT NULL").select("eventId").distinct().withColumn("fraud", F.lit(True))
+    marked = scored.join(frauds, "eventId", "left").select("score", F.coalesce("fraud", F.lit(False)).alias("fraud"))
+    assert roc.roc_auc(marked).first()["auc"] >= 0.70
+    few = new.orderBy("eventId").limit(50)
+    few.write.parquet(str(tmp_path / "few"))
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from txnrisk.operators.models import FittedClassifier
+from txnrisk.plans.modelling import score_payments
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+score_payments(FittedClassifier.load(spark, sys.argv[1]), spark.read.parquet(sys.argv[2]), sys.argv[3])
+"""
+    later = str(tmp_path / "later")  # another session, which knows neither history nor reports
+    subprocess.run([sys.executable, "-c", script, str(tmp_path / "out/score_new_payments/forest"), str(tmp_path / "few"), later], check=True)
+    rows = lambda df: sorted(map(tuple, df.distinct().collect()))
+    assert rows(spark.read.parquet(later)) == rows(scored.join(few.select("eventId", "transactionTime"), ["eventId", "transactionTime"], "left_semi"))
 
 
 def test_cross_validation_outputs(spark, data_root):

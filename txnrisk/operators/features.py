@@ -1,20 +1,20 @@
 """Feature encoding: five one-hot code columns and two numbers passed through.
 
-The vocabulary is fitted on every labelled row before any split, no level is
-dropped and numbers are not scaled. ``feature_entries`` gives the encoding as
-sparse (pos, feature, value) rows; ``fit_encoder`` gives the same slots as an
-MLlib vector whose indexes follow the sorted feature names.
+No level is dropped and numbers are not scaled. ``feature_entries`` gives the
+encoding as sparse (pos, feature, value) rows. ``Encoder`` makes MLlib vectors of
+the values that a model's own sample holds: a tree can't split on any other.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions import missing_to_null, normalise_code, unknown_zip
 from txnrisk.operators.ordering import numbered
+from txnrisk.session import saved
 
 CATEGORICAL = ["accountNumber", "mcc", "merchantCountry", "merchantZip", "posEntryMode"]
 NUMERIC = ["transactionAmount", "availableCash"]
@@ -55,43 +55,70 @@ def feature_names(df: DataFrame) -> DataFrame:
     return ranked.select(F.col("index").cast("int"), "feature")
 
 
+def input_values(df: DataFrame) -> DataFrame:
+    """Feature values as models take them: missing numbers are 0."""
+    return feature_values(df).withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC})
+
+
 def model_frame(df: DataFrame, label: str = "fraudCase") -> DataFrame:
-    """Feature values plus a double label; missing numbers enter the vector as 0."""
-    v = feature_values(df)
-    return v.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in NUMERIC}) \
-        .withColumn("label", F.col(label).cast("double"))
+    """Input values plus a double label."""
+    return input_values(df).withColumn("label", F.col(label).cast("double"))
 
 
-def encoder_pipeline(features_col: str = "features") -> Pipeline:
-    """Indexers ordered alphabetically, one slot per seen level, unseen levels all zero.
+def _index(column: str) -> str:
+    return f"_{column}_index"
 
-    The indexers' ``handleInvalid='keep'`` gives unseen and null values an extra
-    last index, which the encoder's ``dropLast`` turns into all-zero slots. Inputs are assembled in name order, so slot i is
-    the i-th name of ``feature_names``.
+
+class Encoder:
+    """Turns feature values into vectors: a slot for every value seen, and one for each number.
+
+    The vocabulary is a table (``column``, ``value``, ``slot``) that rows are joined
+    with, however many accounts it lists. Values that it doesn't list, and missing ones, set
+    no slot. ``assembler`` puts the slots of all columns side by side, in name order.
     """
-    # One indexer over all five columns fits every vocabulary in a single pass.
-    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[f"_{c}_idx" for c in CATEGORICAL],
-                            stringOrderType="alphabetAsc", handleInvalid="keep")]
-    stages.append(OneHotEncoder(inputCols=[f"_{c}_idx" for c in CATEGORICAL],
-                                outputCols=[f"_{c}_vec" for c in CATEGORICAL], dropLast=True))
-    inputs = sorted([(c, f"_{c}_vec") for c in CATEGORICAL] + [(c, c) for c in NUMERIC])
-    stages.append(VectorAssembler(inputCols=[col for _, col in inputs], outputCol=features_col))
-    return Pipeline(stages=stages)
-
-
-def fit_encoder(df: DataFrame) -> PipelineModel:
-    """Fit the vocabulary on ``df`` (all labelled rows)."""
-    return encoder_pipeline().fit(df)
-
-
-def encoder_vocabulary(encoder: PipelineModel) -> list[str]:
-    """Slot names of the fitted encoder, in slot order."""
-    indexer = encoder.stages[0]
-    labels = dict(zip(indexer.getInputCols(), indexer.labelsArray))
-    names = []
-    for c, _ in sorted([(c, 0) for c in CATEGORICAL] + [(c, 1) for c in NUMERIC]):
-        if c in NUMERIC:
-            names.append(c)
-        else:
-            names.extend(f"{c}={v}" for v in labels[c])
-    return names
+
+    def __init__(self, vocabulary: DataFrame, assembler: PipelineModel):
+        self.vocabulary = vocabulary
+        self.assembler = assembler
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> Encoder:
+        """The encoder for all values in ``rows`` (see ``model_frame``)."""
+        pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL]))
+        seen = rows.select(pairs.alias("_p")).select("_p.*").where("value IS NOT NULL").distinct()
+        vocabulary = saved(numbered(seen, [F.col("value").asc()], ["column"], "slot"), "vocabulary")
+        sizes = {r["column"]: r["count"] for r in vocabulary.groupBy("column").count().collect()}
+        # The encoder learns a column's width from its highest index, which stands for a value that is not listed.
+        widest = rows.sparkSession.createDataFrame([tuple(float(sizes.get(c, 0)) for c in CATEGORICAL) + (0.0,) * len(NUMERIC)],
+                                                   [*map(_index, CATEGORICAL), *NUMERIC])
+        vectors = {c: f"_{c}_slots" for c in CATEGORICAL if c in sizes}
+        stages = [OneHotEncoder(inputCols=[_index(c) for c in vectors], outputCols=list(vectors.values()), dropLast=True)] if vectors else []
+        stages.append(VectorAssembler(inputCols=[vectors.get(c, c) for c in sorted([*vectors, *NUMERIC])], outputCol="features"))
+        return cls(vocabulary, Pipeline(stages=stages).fit(widest))
+
+    def _sizes(self) -> dict[str, int]:
+        if len(self.assembler.stages) < 2:
+            return {}
+        slots = self.assembler.stages[0]
+        names = {_index(c): c for c in CATEGORICAL}
+        return {names[c]: n - 1 for c, n in zip(slots.getInputCols(), slots.categorySizes)}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the column ``features``."""
+        columns, sizes = rows.columns, self._sizes()
+        for c, n in sizes.items():
+            known = self.vocabulary.where(F.col("column") == c).select(F.col("value").alias(c), F.col("slot").alias(_index(c)))
+            rows = rows.join(known, c, "left").withColumn(_index(c), F.coalesce(_index(c), F.lit(n)).cast("double"))
+        return self.assembler.transform(rows).select(*columns, "features")
+
+    def names(self) -> DataFrame:
+        """``index`` in the vector and ``feature``, its name as in ``feature_names``."""
+        sizes, start, first = self._sizes(), 0, {}
+        for c in sorted([*sizes, *NUMERIC]):
+            first[c] = start
+            start += sizes.get(c, 1)
+        spark = self.vocabulary.sparkSession
+        starts = spark.createDataFrame(list(first.items()), "column string, start long")
+        listed = self.vocabulary.join(starts, "column").select(
+            (F.col("start") + F.col("slot")).alias("index"), F.concat("column", F.lit("="), "value").alias("feature"))
+        return listed.unionByName(spark.createDataFrame([(first[c], c) for c in NUMERIC], "index long, feature string"))

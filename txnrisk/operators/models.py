@@ -2,7 +2,7 @@
 
 ``BalancedClassifier`` is an Estimator that undersamples the majority class of
 the rows it is fitted on and then fits its classifier; the fitted model is the
-classifier's own model, so scoring never drops a row. Presets reproduce the
+classifier with its encoding, so scoring never drops a row. Presets reproduce the
 five classifiers the comparison uses, with MLlib's learners:
 
 * logistic regression, L2 with inverse strength C = 1 (``regParam = 1/n``,
@@ -23,7 +23,7 @@ import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -31,9 +31,10 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.operators.features import Encoder
 from txnrisk.operators.sampling import stratified_holdout, undersample
 
 MAX_BINS = 128
@@ -148,8 +149,29 @@ def sample_partitions(df: DataFrame, rows: int) -> int:
     return max(1, min(cores, -(-rows // ROWS_PER_FIT_PARTITION)))
 
 
+class FittedClassifier:
+    """A fitted classifier and the encoding of its inputs, kept and saved together."""
+
+    def __init__(self, encoder: Encoder, model: Model):
+        self.encoder = encoder
+        self.model = model
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.model.transform(self.encoder.transform(rows))
+
+    def save(self, path: str) -> None:
+        self.encoder.vocabulary.write.mode("overwrite").parquet(f"{path}/vocabulary")
+        PipelineModel([*self.encoder.assembler.stages, self.model]).write().overwrite().save(f"{path}/model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedClassifier:
+        """The classifier saved at ``path``; it needs nothing else to score rows."""
+        *stages, model = PipelineModel.load(f"{path}/model").stages
+        return cls(Encoder(spark.read.parquet(f"{path}/vocabulary"), PipelineModel(stages)), model)
+
+
 class BalancedClassifier(Estimator):
-    """Undersample the majority class, then fit the classifier; only while fitting."""
+    """Undersample the majority class, then fit encoding and classifier; only while fitting."""
 
     def __init__(self, spec: ClassifierSpec, seed: int = 0, key: str = "pos", label: str = "label"):
         super().__init__()
@@ -159,17 +181,18 @@ class BalancedClassifier(Estimator):
         self.label = label
         self.rounds: int | None = None
 
-    def _fit(self, dataset: DataFrame) -> Model:
+    def _fit(self, dataset: DataFrame) -> FittedClassifier:
         drawn = undersample(dataset, self.label, self.key, self.seed).cache()
         n = drawn.count()
+        if n == 0:
+            raise ValueError("no rows of one class to balance against")
+        encoder = Encoder.fit(drawn)
         # The balanced sample is small: coalesce it so that iterative learners
         # do not schedule a task per input partition in every round.
-        sample = drawn.coalesce(sample_partitions(dataset, n)).cache()
+        sample = encoder.transform(drawn).select(self.key, self.label, "features").coalesce(sample_partitions(dataset, n)).cache()
         sample.count()
         drawn.unpersist()
         try:
-            if n == 0:
-                raise ValueError("no rows of one class to balance against")
             if self.spec.early_stopping:
                 model, self.rounds = fit_early_stopping(self.spec, sample, self.seed)
             else:
@@ -177,22 +200,21 @@ class BalancedClassifier(Estimator):
                 self.rounds = self.spec.params.get("maxIter") if self.spec.kind == "gbt" else None
         finally:
             sample.unpersist()
-        return model
+        return FittedClassifier(encoder, model)
 
 
-def score(model: Model, df: DataFrame, score_col: str = "score", pred_col: str = "prediction") -> DataFrame:
+def score(model: FittedClassifier, df: DataFrame, score_col: str = "score", pred_col: str = "prediction") -> DataFrame:
     """Add the fraud-class probability and the more probable class."""
     out = model.transform(df)
     return (out.withColumn(score_col, vector_to_array(F.col("probability"))[1])
             .withColumn(pred_col, F.col("prediction") == F.lit(1.0))
-            .drop("rawPrediction", "probability"))
+            .drop("rawPrediction", "probability", "features"))
 
 
-def save_model(model: Model, path: str, info: dict | None = None) -> str:
-    """Write a fitted model below ``path``, with a JSON note of how it was fitted."""
-    model.write().overwrite().save(f"{path}/model")
+def save_model(model: FittedClassifier, path: str, info: dict | None = None) -> str:
+    """Write a fitted model and its encoding below ``path``, with a JSON note of how it was fitted."""
+    model.save(path)
     if info is not None:
-        from pyspark.sql import SparkSession
         spark = SparkSession.getActiveSession()
         (spark.createDataFrame([(json.dumps(info, sort_keys=True),)], "info string")
          .coalesce(1).write.mode("overwrite").json(f"{path}/info"))

@@ -2,8 +2,8 @@
 score payments, evaluate the review budget and compare models.
 
 Every job prepares the same rows: labelled payments in time order with their
-slice, encoded with a vocabulary fitted on all rows. The prepared rows are
-checkpointed to the shared folder, which cuts the lineage that repeated fits
+slice and feature values. Each fit encodes the values of its own balanced sample.
+The prepared rows are checkpointed to the shared folder, which cuts the lineage that repeated fits
 would otherwise recompute and lets the job survive the loss of an executor.
 """
 
@@ -12,16 +12,17 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions import safe_ratio
 from txnrisk.operators import features, models, ordering, roc, sampling, selection
+from txnrisk.operators.labelling import label_from_report
 from txnrisk.operators.review import confusion
 from txnrisk.plans.inputs import Inputs
 from txnrisk.session import ensure_checkpoint_dir, table_dir
 from txnrisk.sources.sinks import write_table
+from txnrisk.sources.tables import with_row_key
 
 K = 400
 
@@ -29,24 +30,21 @@ K = 400
 @dataclass
 class Prepared:
     rows: DataFrame
-    encoder: PipelineModel
-    vocabulary: list[str]
 
     def slice(self, name: str) -> DataFrame:
         return self.rows.where(F.col("split") == F.lit(name))
 
 
 def prepare(spark: SparkSession, source_dir: str) -> Prepared:
-    """Labelled rows with pos, slice, label and feature vector, checkpointed."""
+    """Labelled rows with pos, slice, label and feature values, checkpointed."""
     split = ordering.chronological_split(Inputs(spark, source_dir).labelled_rows)
-    encoder = features.fit_encoder(features.model_frame(split))
-    encoded = encoder.transform(features.model_frame(split)).select(
-        "pos", "eventId", "transactionTime", "fraudCase", "label", "features", "split")
+    rows = features.model_frame(split).select(
+        "pos", "eventId", "transactionTime", "fraudCase", "label", *features.CATEGORICAL, *features.NUMERIC, "split")
     ensure_checkpoint_dir(spark)
-    return Prepared(encoded.checkpoint(eager=True), encoder, features.encoder_vocabulary(encoder))
+    return Prepared(rows.checkpoint(eager=True))
 
 
-def fit_balanced(spec: models.ClassifierSpec, rows: DataFrame, seed: int = 0) -> tuple[Model, int | None]:
+def fit_balanced(spec: models.ClassifierSpec, rows: DataFrame, seed: int = 0) -> tuple[models.FittedClassifier, int | None]:
     est = models.BalancedClassifier(spec, seed=seed)
     return est.fit(rows), est.rounds
 
@@ -73,7 +71,7 @@ boosting_early_stop_model = _model_job(models.boosting_early_stop, "boosting_ear
 boosting_fixed_rounds_model = _model_job(models.boosting_fixed_rounds, "boosting_fixed_rounds_model")
 
 
-def _forest_scores(spark: SparkSession, source_dir: str) -> tuple[Prepared, Model, DataFrame]:
+def _forest_scores(spark: SparkSession, source_dir: str) -> tuple[Prepared, models.FittedClassifier, DataFrame]:
     prep = prepare(spark, source_dir)
     model, _ = fit_balanced(models.random_forest(), prep.slice("train"))
     return prep, model, models.score(model, prep.rows)
@@ -107,12 +105,39 @@ def forest_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame
     """Impurity importance of every vocabulary feature in the forest fitted on train."""
     prep = prepare(spark, source_dir)
     model, _ = fit_balanced(models.random_forest(), prep.slice("train"))
-    imp = model.featureImportances.toArray()
-    rows = [(name, float(imp[i]) if i < len(imp) else 0.0) for i, name in enumerate(prep.vocabulary)]
-    df = spark.createDataFrame(rows, "feature string, importance double")
-    # One row per vocabulary entry; the model and its vocabulary are already on the driver.
-    w = Window.orderBy(F.desc("importance"), F.asc("feature"))
-    return df.withColumn("rank", F.row_number().over(w).cast("int"))
+    used = model.model.featureImportances  # bounded by the number of splits in the forest
+    weights = spark.createDataFrame([(int(i), float(v)) for i, v in zip(used.indices, used.values)], "index long, importance double")
+    found = model.encoder.names().join(weights, "index").select("feature", "importance")
+    every = features.feature_names(prep.rows).select("feature")
+    ranked = ordering.numbered(every.join(found, "feature", "left").select("feature", F.coalesce("importance", F.lit(0.0)).alias("importance")),
+                               [F.desc("importance"), F.asc("feature")], pos_col="rank")
+    return ranked.select("feature", "importance", (F.col("rank") + 1).cast("int").alias("rank"))
+
+
+SCORE_FROM = "2017-12-01T00:00:00Z"
+
+
+def score_new_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None, since: str = SCORE_FROM) -> DataFrame:
+    """Fit the forest on the payments before ``since``, save it, and score those from then on with the saved copy.
+
+    Only reports that had arrived by then make a fraud. The scored payments are written as a table.
+    """
+    inp, start = Inputs(spark, source_dir), F.lit(since).cast("timestamp")
+    known = inp.reports.where(F.col("reportedTime") < start).groupBy("eventId").agg(F.min("reportedTime").alias("reportedTime"))
+    history = label_from_report(with_row_key(inp.payments).where(F.col("transactionTime") < start).join(known, "eventId", "left"))
+    rows = features.model_frame(ordering.time_position(history)).select("pos", "label", *features.CATEGORICAL, *features.NUMERIC)
+    ensure_checkpoint_dir(spark)
+    model, _ = fit_balanced(models.random_forest(), rows.checkpoint(eager=True))
+    path = table_dir(spark, "score_new_payments", output_dir, source_dir)
+    models.save_model(model, f"{path}/forest", {"model": "random_forest", "fitted_before": since})
+    new = inp.payments.where(F.col("transactionTime") >= start)
+    return score_payments(models.FittedClassifier.load(spark, f"{path}/forest"), new, f"{path}/scores")
+
+
+def score_payments(model: models.FittedClassifier, payments: DataFrame, path: str) -> DataFrame:
+    """Write ``eventId``, ``transactionTime``, ``score`` and ``prediction`` of raw ``payments`` to ``path``."""
+    scored = models.score(model, features.input_values(payments)).select("eventId", "transactionTime", "score", "prediction")
+    return payments.sparkSession.read.schema(scored.schema).parquet(write_table(scored, path))
 
 
 def _queue_report(scored: DataFrame, by: str, k: int) -> DataFrame:
