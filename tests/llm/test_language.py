@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from txnrisk.llm import language
+from txnrisk.llm.common import bounded_sample
 
 # Invented sample sentences.
 TEXTS = {"en": ["the cat sat on the mat", "then the other thing", ""], "fr": ["le chat est sur la table", "été à la plage"]}
@@ -52,6 +53,19 @@ def test_texts_without_letters_and_without_training():
     assert language.identify(pa.array(["text"]), language.ContextTrees.fit({}))[0] == ["und"]
 
 
+def test_numbers_are_no_letters():
+    trees = language.ContextTrees.fit(TEXTS)
+    assert language.identify(pa.array(["²", "½ ①", "Ⅻ", "_", "é"]), trees)[0][:4] == ["und"] * 4
+
+
+def test_long_texts_teach(spark):
+    rows = [(i, "the cat sat on the mat " * 6, "en") for i in range(60)] + [(100 + i, "le chat est sur la table " * 1000, "fr") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.identify(pa.array(["le chat", "the cat"]), language.fit_documents(docs))[0] == ["fr", "en"]
+    sample = bounded_sample(docs, docs, "lang", 600, 10).groupBy("lang").count().collect()  # a first text is taken however long it is
+    assert {r.lang: r["count"] for r in sample} == {"en": 1, "fr": 1}
+
+
 def test_held_out_documents(spark, data_root):
     found = language.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")

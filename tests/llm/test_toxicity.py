@@ -25,6 +25,33 @@ def test_misspelt_words_are_near(monkeypatch):
     assert model.score(None) == model.score("") == model.score("!?")
 
 
+def test_every_subword_seen_has_a_vector():
+    model = toxicity.fit(CLEAN + TOXIC, [0] * 60 + [1] * 60)
+    buckets = set(toxicity.word_grams([w for t in CLEAN + TOXIC for w in t.replace(",", "").split()])[0].tolist())
+    assert {*np.flatnonzero(model.weights).tolist()} == buckets
+
+
+def test_scores_equal_a_loop_over_words():
+    model = toxicity.fit(CLEAN + TOXIC, [0] * 60 + [1] * 60)
+    for text in ("you blargissh, you!", "note 7", "x" * 300 + " snerk"):
+        words = text.replace(",", "").replace("!", "").split()
+        total = sum(model.weights[b] for w in words for b in toxicity.word_grams([w])[0])
+        assert np.isclose(model.score(text), 1 / (1 + np.exp(-model.bias - total / len(words))), atol=1e-5)
+
+
+def test_averages_equal_dense_matrices():
+    texts = ["ab abc ab", "", "abc", "zz"]
+    bags = toxicity.Bags.of(texts)
+    dense = np.zeros((len(texts), len(bags.buckets)))
+    for row, text in zip(dense, texts):
+        for word in text.split():
+            for bucket in toxicity.word_grams([word])[0]:
+                row[np.searchsorted(bags.buckets, bucket)] += 1 / len(text.split())
+    values = np.arange(len(bags.buckets)) + 1.0
+    assert np.allclose(bags.to_texts(values), dense @ values) and np.allclose(bags.to_grams(np.array([1, 2, 3, 4])), [1, 2, 3, 4] @ dense)
+    assert (bags.holders(np.array([0, 0, 1, 1])) == [(dense[:2] > 0).sum(axis=0), (dense[2:] > 0).sum(axis=0)]).all()
+
+
 def test_one_label_or_none():
     assert toxicity.fit([], []).score("x") < 0.01 and toxicity.fit(["a"], [0]).score("x") < 0.01
     assert toxicity.fit(["a"], [1]).score("x") > 0.99

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.session import scratch_dir
@@ -56,16 +56,20 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
 
 
 def bounded_sample(docs: DataFrame, marks: DataFrame, label: str, size: int, characters: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of about ``size`` random documents for each value of ``label`` at most.
+    """``doc_id``, ``text`` and ``label`` of random documents for each value of ``label``: about ``size`` of them at most.
 
     ``marks`` (``doc_id``, ``label``) is sampled first, by a hash of the id, and
     only the texts of the ids picked are gathered. The ids are broadcast: they
-    are no more than the sample itself. Of several rows with one id the smallest
-    counts. Nulls and texts of more than ``characters`` are left out.
+    are no more than the sample itself. Texts are taken whole, in the order of the hash, until
+    a value of ``label`` has ``characters`` of them; the first one always counts, however long.
+    Of several rows with one id the smallest counts. Nulls are left out.
     """
     marks = marks.select("doc_id", label).where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     sizes = marks.groupBy(label).agg(F.count("*").alias("_rows"))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     picked = marks.join(sizes, label).where(place * F.col("_rows") < size).groupBy("doc_id").agg(F.min(label).alias(label))
-    texts = docs.select("doc_id", "text").where(F.length("text") <= characters).join(F.broadcast(picked), "doc_id")
-    return texts.groupBy("doc_id", label).agg(F.min("text").alias("text"))
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(picked), "doc_id")
+    texts = texts.groupBy("doc_id", label).agg(F.min("text").alias("text"))
+    earlier = Window.partitionBy(label).orderBy(place, "doc_id").rowsBetween(Window.unboundedPreceding, -1)  # within the sample
+    taken = F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))
+    return texts.withColumn("_taken", taken).where(F.col("_taken") < characters).drop("_taken")

@@ -12,7 +12,6 @@ the sample holds, and a text is scored by looking its runs up.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +22,10 @@ from pyspark.sql import functions as F
 from txnrisk.llm.common import SLICE_BYTES, bounded_sample, id_share, read_table, utf8
 
 ORDER = 4
-#: The trees are fitted on about this many documents of each language at most, none longer than this.
+#: The trees are fitted on about this many documents of each language at most, and no more than one beyond this many characters.
 SAMPLE_DOCUMENTS = 600
-SAMPLE_CHARACTERS = 20_000
+SAMPLE_CHARACTERS = 2_500_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 SPACES = 0x2020202020202020
 
 
@@ -143,7 +141,7 @@ class ContextTrees:
 def identify(texts: pa.Array, trees: ContextTrees) -> tuple[list[str], np.ndarray]:
     """Language and score of each text (see ``with_language``)."""
     offsets, data = utf8(texts)
-    lettered = np.fromiter((t is not None and LETTER.search(t) is not None for t in texts.to_pylist()), bool, len(texts))
+    lettered = np.fromiter((t is not None and any(map(str.isalpha, t)) for t in texts.to_pylist()), bool, len(texts))
     if not trees.languages or not len(texts):
         return [UNKNOWN] * len(texts), np.zeros(len(texts))
     lengths = trees.code_lengths(data, offsets)

@@ -24,13 +24,12 @@ from txnrisk.llm.common import SLICE_BYTES, bounded_sample, id_share, read_table
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 GRAMS = (3, 4, 5, 6)
-#: The model is fitted on about this many labelled documents of each label at most, none longer than this.
+#: The model is fitted on about this many labelled documents of each label at most, and no more than one beyond this many characters.
 SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARACTERS = 20_000
-FEATURES = 2048
-MIN_DOCUMENTS = 4
+SAMPLE_CHARACTERS = 12_000_000
+EVIDENCE = 100
 CLEAN_WEIGHT = 0.8
-STEPS = 300
+STEPS = 200
 RATE = 0.02
 DECAY = 1e-3
 SEED = 11
@@ -99,79 +98,118 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.bias + total / max(n, 1), -500, 500))))
 
 
-def _telling(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The ``FEATURES`` buckets whose presence depends most on the label, by chi-squared over documents."""
+class Sparse:
+    """A sparse matrix, kept in the order of its rows and of its columns so that both kinds of product are plain sums."""
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]):
+        self.shape = shape
+        self.sides = []
+        for by, other in ((rows, columns), (columns, rows)):
+            order = np.argsort(by, kind="stable")
+            by = by[order]
+            starts = np.flatnonzero(np.append(True, by[1:] != by[:-1])[:len(by)])
+            self.sides.append((by[starts], starts, other[order].astype(np.int64), values[order].astype(np.float32)))
+
+    def _product(self, vector: np.ndarray, side: int) -> np.ndarray:
+        at, starts, other, values = self.sides[side]
+        out = np.zeros(self.shape[side], np.float32)
+        if len(other):
+            out[at] = np.add.reduceat(values * vector.astype(np.float32)[other], starts)
+        return out
+
+    def by_rows(self, vector: np.ndarray) -> np.ndarray:
+        """The matrix times a value for each column."""
+        return self._product(vector, 0)
+
+    def by_columns(self, vector: np.ndarray) -> np.ndarray:
+        """A value for each row times the matrix."""
+        return self._product(vector, 1)
+
+
+@dataclass
+class Bags:
+    """Texts as shares of their words, words as their n-grams, and the bucket of each n-gram.
+
+    What a text adds up to is linear in its n-grams, so a pass to the texts or back
+    needs no matrix of texts by n-grams.
+    """
+
+    texts: Sparse
+    words: Sparse
+    buckets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str]) -> Bags:
+        places: dict[str, int] = {}
+        rows = [np.unique(np.array([places.setdefault(w, len(places)) for w in WORD.findall(t.lower())], np.int64), return_counts=True) for t in texts]
+        names = list(places)
+        parts = [(a, word_grams(names[a:a + BLOCK_WORDS])) for a in range(0, max(1, len(names)), BLOCK_WORDS)]  # the work arrays of all words at once are large
+        buckets, gram = np.unique(np.concatenate([g for _, (g, _) in parts]), return_inverse=True)
+        shares = Sparse(np.repeat(np.arange(len(texts)), [len(w) for w, _ in rows]), np.concatenate([w for w, _ in rows]),
+                        np.concatenate([n / max(1, n.sum()) for _, n in rows]), (len(texts), len(names)))
+        return cls(shares, Sparse(np.concatenate([o + a for a, (_, o) in parts]), gram, np.ones(len(gram)), (len(names), len(buckets))), buckets)
+
+    def to_texts(self, values: np.ndarray) -> np.ndarray:
+        """The average over each text's words of what their n-grams add up to."""
+        return self.texts.by_rows(self.words.by_rows(values))
+
+    def to_grams(self, values: np.ndarray) -> np.ndarray:
+        """For each n-gram, the sum of the texts' values times its share in them."""
+        return self.words.by_columns(self.texts.by_columns(values))
+
+    def holders(self, labels: np.ndarray) -> np.ndarray:
+        """How many texts of each label hold each n-gram."""
+        found = np.zeros((2, len(self.buckets)))
+        at, starts, words, _ = self.texts.sides[0]
+        _, first, grams, _ = self.words.sides[0]
+        first = np.append(first, len(grams))  # every word has n-grams
+        for text, own in zip(at, np.split(words, starts[1:])):
+            held = np.zeros(len(self.buckets), bool)
+            sizes = first[own + 1] - first[own]
+            held[grams[np.arange(sizes.sum()) + np.repeat(first[own] - np.cumsum(sizes) + sizes, sizes)]] = True
+            found[labels[text]] += held
+        return found
+
+
+def _reach(bags: Bags, labels: np.ndarray) -> np.ndarray:
+    """How far a step moves each gram: one where its share in a text is usual, and less the weaker it tells the labels apart (chi-squared)."""
+    seen, sizes = bags.holders(labels), np.bincount(labels, minlength=2)
     total = seen.sum(axis=0)
     expected = total * (sizes / sizes.sum())[:, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        score = ((seen - expected) ** 2 / expected).sum(axis=0) / (1 - total / (sizes.sum() + 1))
-    score[total < MIN_DOCUMENTS] = 0
-    best = np.argsort(-score, kind="stable")[:FEATURES]
-    return np.sort(best[score[best] > 0])
-
-
-def _shares(texts: list[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling buckets, and for each text the share of its words that hold each of them."""
-    places: dict[str, int] = {}
-    rows = [np.unique([places.setdefault(w, len(places)) for w in WORD.findall(t.lower())], return_counts=True) for t in texts]
-    names = list(places)
-    parts = [(a, word_grams(names[a:a + BLOCK_WORDS])) for a in range(0, max(1, len(names)), BLOCK_WORDS)]  # the work arrays of all words at once are large
-    buckets, owners = (np.concatenate(x).astype(np.int32) for x in ([g for _, (g, _) in parts], [o + a for a, (_, o) in parts]))
-    del parts
-    first = np.searchsorted(owners, np.arange(len(places) + 1))
-    seen = np.zeros((2, BUCKETS))
-    for (words, _), label in zip(rows, toxic):
-        held = np.zeros(BUCKETS, bool)
-        for w in words.astype(int).tolist():
-            held[buckets[first[w]:first[w + 1]]] = True
-        seen[label] += held
-    chosen = _telling(seen, np.bincount(toxic, minlength=2))
-    column = np.full(BUCKETS, -1)
-    column[chosen] = np.arange(len(chosen))
-    kept = np.flatnonzero(column[buckets] >= 0)
-    buckets, owners = column[buckets[kept]], owners[kept]
-    first = np.searchsorted(owners, np.arange(len(places) + 1))
-    shares = np.zeros((len(texts), len(chosen)), np.float32)
-    for row, (words, counts) in zip(shares, rows):
-        for w, n in zip(words.astype(int).tolist(), counts.tolist()):
-            row[buckets[first[w]:first[w + 1]]] += n
-        row /= max(1, counts.sum())
-    return chosen, shares
+    evidence = ((seen - expected) ** 2 / expected).sum(axis=0) / (1 - total / (sizes.sum() + 1))
+    return total / bags.to_grams(np.ones(len(labels))) * ((1 + evidence) / (EVIDENCE + evidence)) ** 2
 
 
 def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Train subword vectors and softmax together, by Adam steps over all texts at once.
 
-    Only the buckets whose presence tells the labels apart have vectors; the
-    others are zero. Without examples of both labels every text gets the one
-    label there is, or 0 if there is none.
+    Every n-gram of the texts has a vector. Without examples of both labels every text
+    gets the one label there is, or 0 if there is none.
     """
     labels = np.array(toxic, np.int64)
     if len(np.unique(labels)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 500.0 if labels.sum() else -500.0)
-    chosen, shares = _shares(texts, labels)
-    scale = 1 / np.maximum(shares.sum(axis=0) / np.maximum((shares > 0).sum(axis=0), 1), 1e-9)  # one where a share is usual
-    shares *= scale
+    bags = Bags.of(texts)
+    reach = _reach(bags, labels) if len(bags.buckets) else np.zeros(0)
     rng = np.random.default_rng(SEED)
-    parameters = [rng.normal(0, 0.01, (len(chosen), DIMENSIONS)).astype(np.float32), rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)]
+    parameters = [rng.normal(0, 0.01, (len(reach), DIMENSIONS)).astype(np.float32), rng.normal(0, 0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
-    weight = (np.array([CLEAN_WEIGHT, 1 - CLEAN_WEIGHT]) / np.bincount(labels))[labels][:, None]
+    weight = (np.array([CLEAN_WEIGHT, 1 - CLEAN_WEIGHT]) / np.bincount(labels))[labels]
+    toward = np.array([-1, 1], np.float32)  # a slope for label 1 is the opposite for label 0
     for step in range(1, STEPS + 1):
         vectors, softmax, bias = parameters
-        averages = shares @ vectors
-        logits = averages @ softmax + bias
-        chance = np.exp(logits - logits.max(axis=1, keepdims=True))
-        chance /= chance.sum(axis=1, keepdims=True)
-        slope = ((chance - np.eye(2)[labels]) * weight).astype(np.float32)
-        slopes = [shares.T @ (slope @ softmax.T) + DECAY * vectors, averages.T @ slope + DECAY * softmax, slope.sum(axis=0)]
+        odds = bags.to_texts(reach * (vectors @ (softmax @ toward))) + bias @ toward
+        slope = (1 / (1 + np.exp(-np.clip(odds, -80, 80))) - labels) * weight
+        pull = (bags.to_grams(slope) * reach).astype(np.float32)
+        slopes = [np.outer(pull, softmax @ toward) + DECAY * vectors, np.outer(pull @ vectors, toward) + DECAY * softmax, slope.sum() * toward]
         for p, g, (m, v) in zip(parameters, slopes, moments):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     vectors, softmax, bias = parameters
     weights = np.zeros(BUCKETS, np.float32)
-    weights[chosen] = vectors @ (softmax[:, 1] - softmax[:, 0]) * scale
-    return ToxicityModel(weights, float(bias[1] - bias[0]))
+    weights[bags.buckets] = reach * (vectors @ (softmax @ toward))
+    return ToxicityModel(weights, float(bias @ toward))
 
 
 def fit_documents(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
