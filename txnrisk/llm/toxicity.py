@@ -25,8 +25,8 @@ BUCKETS = 1 << 18
 DIMENSIONS = 8
 GRAMS = (3, 4, 5, 6)
 #: The model is fitted on about this many labelled documents of each label at most, and no more than one beyond this many characters.
-SAMPLE_DOCUMENTS = 3000
-SAMPLE_CHARACTERS = 12_000_000
+SAMPLE_DOCUMENTS = 1200
+SAMPLE_CHARACTERS = 5_000_000
 EVIDENCE = 100
 CLEAN_WEIGHT = 0.8
 STEPS = 200
@@ -108,13 +108,13 @@ class Sparse:
             order = np.argsort(by, kind="stable")
             by = by[order]
             starts = np.flatnonzero(np.append(True, by[1:] != by[:-1])[:len(by)])
-            self.sides.append((by[starts], starts, other[order].astype(np.int64), values[order].astype(np.float32)))
+            self.sides.append((by[starts], starts, other[order].astype(np.int32), values[order].astype(np.float32)))
 
     def _product(self, vector: np.ndarray, side: int) -> np.ndarray:
         at, starts, other, values = self.sides[side]
         out = np.zeros(self.shape[side], np.float32)
         if len(other):
-            out[at] = np.add.reduceat(values * vector.astype(np.float32)[other], starts)
+            out[at] = np.add.reduceat(values * vector.astype(np.float32).take(other), starts)
         return out
 
     def by_rows(self, vector: np.ndarray) -> np.ndarray:
