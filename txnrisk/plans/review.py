@@ -6,10 +6,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators import review, roc, scoring
+from txnrisk.operators import loss, review, roc, scoring
 from txnrisk.plans.inputs import Inputs
-from txnrisk.session import table_dir
+from txnrisk.session import saved, table_dir
 from txnrisk.sources.sinks import write_table
+from txnrisk.streaming.alerts import first_payment_details
 
 K = 400
 
@@ -342,3 +343,38 @@ def account_review_queue(spark: SparkSession, source_dir: str, k: int = K) -> Da
     rows = scored(spark, source_dir).join(accounts, "eventId")
     return review.account_queue(rows, k).select("period", "rank", "accountNumber", "eventId", "score", "fraud",
                                                 "account_rows")
+
+
+LOSS_REVIEW_STUDY_SQL = f"""
+WITH s AS ({SCORED_SQL}),
+a AS (SELECT eventId, greatest(coalesce(transactionAmount, 0), 0) AS amount FROM (
+        SELECT eventId, transactionAmount, row_number() OVER (PARTITION BY eventId ORDER BY transactionTime, transactionAmount NULLS LAST) AS rn FROM payments)
+      WHERE rn = 1),
+c AS (SELECT p.period, s.score, count(*) AS n, count_if(s.fraud) AS f FROM (SELECT DISTINCT period FROM s) p JOIN s ON s.period < p.period GROUP BY ALL),
+cum AS (SELECT period, score, n, f, sum(n) OVER w AS cn, sum(f) OVER w AS cf FROM c WINDOW w AS (PARTITION BY period ORDER BY score)),
+-- The fitted value at a score is the highest over all starts up to it of the lowest mean over all ends from it on.
+m AS (SELECT x.period, x.score AS start, y.score AS score,
+             min((y.cf - x.cf + x.f) / (y.cn - x.cn + x.n)) OVER (PARTITION BY x.period, x.score ORDER BY y.score DESC) AS lowest
+      FROM cum x JOIN cum y ON y.period = x.period AND y.score >= x.score),
+g AS (SELECT period, score, max(lowest) AS probability FROM m GROUP BY ALL),
+v AS (SELECT s.*, a.amount, coalesce(g.probability, (SELECT min(h.probability) FROM g h WHERE h.period = s.period)) AS probability
+      FROM s JOIN a ON a.eventId = s.eventId ASOF LEFT JOIN g ON g.period = s.period AND s.score >= g.score WHERE s.period > (SELECT min(period) FROM s)),
+r AS (SELECT *, row_number() OVER (PARTITION BY period ORDER BY score DESC, transactionTime DESC, eventId DESC) AS by_score,
+             row_number() OVER (PARTITION BY period ORDER BY probability * amount DESC, score DESC, transactionTime DESC, eventId DESC) AS by_value FROM v)
+SELECT period, count(*) AS rows, count_if(fraud) AS frauds, sum(CASE WHEN fraud THEN amount ELSE 0 END) AS fraud_loss,
+       count_if(fraud AND by_score <= {K}) AS score_caught, sum(CASE WHEN fraud AND by_score <= {K} THEN amount ELSE 0 END) AS score_loss,
+       count_if(fraud AND by_value <= {K}) AS value_caught, sum(CASE WHEN fraud AND by_value <= {K} THEN amount ELSE 0 END) AS value_loss
+FROM r GROUP BY period
+"""
+
+
+def loss_review_study(spark: SparkSession, source_dir: str, output_dir: str | None = None, k: int = K) -> DataFrame:
+    """What each month's k reviews save when ordered by expected loss instead of by score.
+
+    Writes the table that turns scores into fraud probabilities, for every month.
+    """
+    amount = F.greatest(F.coalesce("transactionAmount", F.lit(0.0)), F.lit(0.0)).alias("amount")
+    details = first_payment_details(Inputs(spark, source_dir).payments).select("eventId", amount)
+    rows = saved(scored(spark, source_dir).join(details, "eventId"), "loss")
+    path = write_table(loss.fraud_probabilities(rows), table_dir(spark, "loss_review_probabilities", output_dir, source_dir))
+    return loss.compare_queues(loss.with_probability(rows, spark.read.parquet(path)), k)
