@@ -17,15 +17,16 @@ def plain(rows, k):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block_rows", [7, 2048])
-def test_equals_all_inner_products(spark, block_rows):
+@pytest.mark.parametrize("block_rows, chunk_terms", [(7, 10), (2048, 1 << 20)])
+def test_equals_all_inner_products(spark, monkeypatch, block_rows, chunk_terms):
+    monkeypatch.setattr(top_k, "HELD_ROWS", 3 * block_rows)
     rng = random.Random(3)
     vector = lambda: [rng.choice([0.0, 0.001, -0.001, 0.5, rng.uniform(-1, 1)]) for _ in range(6)]
     rows = [(i, vector()) for i in range(160)]
     rows += [(200 + i, rows[50][1]) for i in range(9)] + [rows[100], (50, vector()), (None, vector()), (300, None), (350, [0.0] * 6),
                                                          (301, [1.0, None]), (400, [float("nan")] * 6), (302, [float("inf")]), (450, []), (303, [1.0] * 9)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").select("vec_id", top_k.integer_vector("embedding").alias("vector"))
-    got = top_k.top_k(frame.where("vec_id % 50 = 0"), frame, 5, block_rows)
+    got = top_k.top_k(frame.where("vec_id % 50 = 0"), frame.repartition(3), 5, block_rows, chunk_terms)
     assert sorted(map(tuple, got.collect())) == plain(rows, 5)
 
 

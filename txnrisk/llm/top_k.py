@@ -1,22 +1,28 @@
 """Exact top-k search by inner product, term at a time.
 
-Vectors are sparse rows of (term, weight). Candidates are dealt into blocks and
-so are queries; a task holds one block of each. It inverts the candidates to
-postings by term, and each query scatters its weighted postings into a dense
-array of scores. Only the best k of a block leave the task; Spark merges them.
+Vectors are sparse rows of (term, weight). Queries go out to all tasks in chunks of a
+bounded size, while the candidates stay in their files. A task inverts a block of
+candidates to postings by term, and each query scatters its weighted postings into a
+dense array of scores. Only the best k of a task's candidates leave it, so what is
+shuffled grows with queries times tasks, not with queries times candidates.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.llm.common import read_table, saved
+from txnrisk.session import scratch_dir
 
 BLOCK_ROWS = 2048
 TILE_ROWS = 16
+CHUNK_TERMS = 1 << 20
+HELD_ROWS = 1 << 20
 FOUND = pa.schema([("query_id", pa.int64()), ("query", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
 
@@ -31,7 +37,6 @@ def integer_vector(column: str, scale: int = 256) -> Column:
 def _sparse(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Ids of the rows; row, term and weight of every entry."""
     vectors = table.column("vector").combine_chunks()
-    vectors = vectors.chunk(0) if isinstance(vectors, pa.ChunkedArray) else vectors
     entries = vectors.flatten()
     rows = np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy(zero_copy_only=False))
     return table.column("vec_id").to_numpy(), rows, entries.field("term").to_numpy(), entries.field("weight").to_numpy()
@@ -61,7 +66,48 @@ def block_scores(queries: tuple, candidates: tuple, n_queries: int, n_candidates
         yield first, scores
 
 
-def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def _highest(found: np.ndarray, k: int) -> np.ndarray:
+    """Of rows (place of the query, id, score), the ``k`` highest scores of each query; ties go to the smaller id."""
+    found = found[:, np.lexsort((found[1], -found[2], found[0]))]
+    first = np.searchsorted(found[0], found[0])
+    return found[:, np.arange(found.shape[1]) - first < k]
+
+
+def _search(queries: tuple, k: int, block_rows: int):
+    """Task that finds the best candidates of its partition for every query of a chunk."""
+    def block(table: pa.Table) -> np.ndarray:
+        query_ids, _, terms = queries.value
+        table = table.sort_by("vec_id")  # a smaller place is a smaller id
+        ids, *own = _sparse(table)
+        out = [np.zeros((3, 0), np.int64)]
+        for first, scores in block_scores(terms, own, len(query_ids), len(ids)):
+            for i, row in enumerate(scores, first):
+                others = np.flatnonzero(ids != query_ids[i])
+                row = row[others]
+                if len(row) > k:
+                    least = np.partition(row, len(row) - k)[len(row) - k]
+                    above = np.flatnonzero(row > least)
+                    chosen = np.append(above, np.flatnonzero(row == least)[:k - len(above)])
+                else:
+                    chosen = np.arange(len(row))
+                out.append(np.stack([np.full(len(chosen), i), ids[others[chosen]], row[chosen]]))
+        return np.concatenate(out, axis=1)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            for first in range(0, batch.num_rows, block_rows):
+                held = np.append(held, block(pa.Table.from_batches([batch.slice(first, block_rows)])), axis=1)
+                if held.shape[1] > HELD_ROWS:
+                    held = _highest(held, k)
+        held = _highest(held, k)
+        query_ids, names, _ = queries.value
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (query_ids[held[0]], names[held[0]], held[1], held[2])], schema=FOUND)
+
+    return scan
+
+
+def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS, chunk_terms: int = CHUNK_TERMS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 
     Both tables hold ``vec_id`` and ``vector`` (an array of ``term`` and
@@ -70,41 +116,26 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int
     candidates are all returned. Exact copies of a row count once; different
     vectors of one id are queries, and candidates, of their own. No terms in
     common score 0. Empty tables give no rows.
+
+    Each chunk of queries, of about ``chunk_terms`` terms, takes one pass over the
+    candidates; its results are written before the next one starts.
     """
     usable = lambda df: df.where("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
     queries, candidates = saved(usable(queries), "queries"), saved(usable(candidates), "candidates")
-    n, m = (max(1, -(-df.count() // block_rows)) for df in (queries, candidates))
-
-    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int").alias(own)
-        return df.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).groupBy("q", "c")
-
-    def best(left: pa.Table, right: pa.Table) -> pa.Table:
-        out = []
-        if left.num_rows and right.num_rows:
-            right = right.sort_by("vec_id")  # a smaller place is a smaller id
-            query_ids, *query_terms = _sparse(left)
-            ids, *terms = _sparse(right)
-            names = left.column("query").to_numpy()
-            for first, scores in block_scores(query_terms, terms, len(query_ids), len(ids)):
-                for i, row in enumerate(scores, first):
-                    others = np.flatnonzero(ids != query_ids[i])
-                    row = row[others]
-                    if len(row) > k:
-                        least = np.partition(row, len(row) - k)[len(row) - k]
-                        above = np.flatnonzero(row > least)
-                        chosen = np.append(above, np.flatnonzero(row == least)[:k - len(above)])
-                    else:
-                        chosen = np.arange(len(row))
-                    out.append((np.full(len(chosen), query_ids[i]), np.full(len(chosen), names[i]), ids[others[chosen]], row[chosen]))
-        columns = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64)] * 4
-        return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in columns], schema=FOUND)
-
-    named = queries.withColumn("query", F.xxhash64("vec_id", "vector"))
-    found = dealt(named, "q", n, "c", m).cogroup(dealt(candidates, "c", m, "q", n)).applyInArrow(
-        best, "query_id bigint, query bigint, vec_id bigint, score bigint")
+    spark = queries.sparkSession
+    terms = queries.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
+    chunks = max(1, -(-terms // chunk_terms))
+    name = F.xxhash64("vec_id", "vector")
     rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    path = scratch_dir(spark, "nearest")
+    for chunk in range(chunks):
+        own = queries.withColumn("query", name).where(F.pmod("query", F.lit(chunks)) == chunk).toArrow()
+        query_ids, *entries = _sparse(own)
+        shared = spark.sparkContext.broadcast((query_ids, own.column("query").to_numpy(), tuple(entries)))
+        found = candidates.mapInArrow(_search(shared, k, block_rows), "query_id bigint, query bigint, vec_id bigint, score bigint")
+        best = found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        best.write.mode("append").parquet(path)
+    return spark.read.schema(best.schema).parquet(path)
 
 
 def similar_embeddings(spark: SparkSession, source_dir: str, every: int = 50) -> DataFrame:
