@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 1 << 10
+RANGES = 64
 BLOCK = "period string, score double, rows bigint, frauds bigint"
 
 
