@@ -187,9 +187,11 @@ class BalancedClassifier(Estimator):
         if n == 0:
             raise ValueError("no rows of one class to balance against")
         encoder = Encoder.fit(drawn)
-        # The balanced sample is small: coalesce it so that iterative learners
-        # do not schedule a task per input partition in every round.
-        sample = encoder.transform(drawn).select(self.key, self.label, "features").coalesce(sample_partitions(dataset, n)).cache()
+        # The balanced sample is small: a few partitions spare iterative learners a task
+        # per input partition in every round. Trees draw their rows by place, so the
+        # places follow the key: the same rows give the same model.
+        sample = (encoder.transform(drawn).select(self.key, self.label, "features")
+                  .repartition(sample_partitions(dataset, n), self.key).sortWithinPartitions(self.key).cache())
         sample.count()
         drawn.unpersist()
         try:

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.operators import loss, review, roc, scoring
+from txnrisk.operators import intervals, loss, review, roc, scoring
 from txnrisk.plans.inputs import Inputs
 from txnrisk.session import saved, table_dir
 from txnrisk.sources.sinks import write_table
@@ -378,3 +378,8 @@ def loss_review_study(spark: SparkSession, source_dir: str, output_dir: str | No
     rows = saved(scored(spark, source_dir).join(details, "eventId"), "loss")
     path = write_table(loss.fraud_probabilities(rows), table_dir(spark, "loss_review_probabilities", output_dir, source_dir))
     return loss.compare_queues(loss.with_probability(rows, spark.read.parquet(path)), k)
+
+
+def detection_intervals(spark: SparkSession, source_dir: str, k: int = K) -> DataFrame:
+    """How sure each month's detection rate and lift are: 95% bootstrap intervals, and those of the mean over months."""
+    return intervals.detection_intervals(scored(spark, source_dir), k)
