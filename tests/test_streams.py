@@ -51,6 +51,24 @@ def test_stream_alerts(spark, data_root, tmp_path):
     assert_matches(out, streams.STREAM_FRAUD_ALERTS_SQL, folder)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_unscored_payments(spark, data_root, scale, tmp_path):
+    folder = f"{data_root}/{scale}"
+    where = {name: str(tmp_path / name) for name in ("payments", "scores")}
+    steps = zip(arrivals(spark, folder, "payments", where["payments"]), arrivals(spark, folder, "score_feed", where["scores"], newest_first="scoredAt"))
+    for _ in steps:
+        streams.stream_unscored_payments(spark, folder, str(tmp_path / "out"), **where)
+    out = streams.stream_unscored_payments(spark, folder, str(tmp_path / "out"), **where)
+    assert_matches(out, streams.STREAM_UNSCORED_PAYMENTS_SQL, folder)
+    assert out.count() > 0
+
+
+def test_unscored_payments_wait_for_the_clock(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{folder}/score_feed.parquet").limit(0).write.parquet(str(tmp_path / "scores"))
+    assert streams.stream_unscored_payments(spark, folder, str(tmp_path / "out"), scores=str(tmp_path / "scores")).count() == 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_merge_late_reports(spark, data_root, scale, tmp_path):
     folder = f"{data_root}/{scale}"

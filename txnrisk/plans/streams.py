@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.plans.inputs import Inputs
 from txnrisk.sources.tables import REPORTS_SCHEMA
-from txnrisk.streaming import alerts, payments_ingest, review_queue
+from txnrisk.streaming import alerts, payments_ingest, review_queue, unscored
 from txnrisk.streaming.common import export_glob, file_stream, run_to_end, stream_dirs
 from txnrisk.streaming.label_table import LabelTable, labels_for_payments
 
@@ -43,6 +43,20 @@ def stream_fraud_alerts(spark: SparkSession, source_dir: str, output_dir: str |
                       checkpoint, level, max_files)
 
 
+SCORED_SINCE = "2017-03-01T00:00:00Z"  # the live model's first day
+
+
+def stream_unscored_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None, payments: str | None = None,
+                             scores: str | None = None, minutes: int = 60, max_files: int | None = None) -> DataFrame:
+    """Alert on each payment that has no live score ``minutes`` after it was made.
+
+    ``payments`` and ``scores`` are the folders or globs where the files of the two streams arrive.
+    """
+    base, checkpoint = stream_dirs(spark, "stream_unscored_payments", output_dir, source_dir)
+    return unscored.run(spark, payments or export_glob(source_dir, "payments"), scores or export_glob(source_dir, "score_feed"),
+                        base, checkpoint, SCORED_SINCE, minutes, max_files)
+
+
 def merge_late_reports(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                        pattern: str | None = None, max_files: int | None = None) -> DataFrame:
     """Merge new report files into the label table; returns the labels of every payment id.
@@ -76,3 +90,12 @@ p AS (SELECT eventId, accountNumber, merchantId, transactionAmount,
 SELECT h.eventId, h.scoreId, h.scoredAt, h.score, p.accountNumber, p.merchantId, p.transactionAmount
 FROM h LEFT JOIN p ON p.eventId = h.eventId AND p.rn = 1 WHERE h.rn = 1
 """
+
+STREAM_UNSCORED_PAYMENTS_SQL = """
+WITH p AS (SELECT eventId, accountNumber, transactionTime FROM payments
+           QUALIFY row_number() OVER (PARTITION BY eventId ORDER BY transactionTime, accountNumber) = 1)
+SELECT * FROM p WHERE transactionTime >= TIMESTAMPTZ '2017-03-01 00:00:00+00'
+  AND transactionTime + INTERVAL 1 HOUR < (SELECT max(scoredAt) FROM score_feed)
+  AND NOT EXISTS (SELECT 1 FROM score_feed s WHERE s.eventId = p.eventId AND s.modelName = 'live_v7' AND s.score IS NOT NULL
+                  AND s.scoredAt <= p.transactionTime + INTERVAL 1 HOUR)
+"""

@@ -1,4 +1,4 @@
-"""Streaming ingestion, the live review queue, fraud alerts and the label table.
+"""Streaming ingestion, the live review queue, fraud and missing-score alerts, and the label table.
 
 Streams use a fixed schema and a checkpoint location, so a restarted job
 resumes where it stopped. Each micro-batch writes only into its own
