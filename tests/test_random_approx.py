@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from txnrisk.operators.sampling import random_samples, uniform_hash
 from txnrisk.plans import monitoring, review
 
 
@@ -86,3 +87,13 @@ def test_approx_top_merchants(spark, data_root):
     for m, e in zip(out.merchantId, out.est_frauds):
         assert exact.get(m, 0) > 0
         assert abs(e - exact[m]) <= total / 1000
+
+
+def test_random_samples_with_a_common_key(spark):
+    rows = spark.range(2000).select(F.lit("m").alias("period"), F.when(F.col("id") < 1800, 0).otherwise(F.col("id")).alias("key"), "id")
+    picked = random_samples(rows, "period", "key", k=5, trials=40).toPandas()
+    assert picked.groupby("trial").id.nunique().tolist() == [5] * 40 and len(picked) == 200
+    values = rows.select("key", "id", *[uniform_hash(0, "review", F.lit(t), F.col("key")).alias(str(t)) for t in range(40)]).toPandas()
+    for t, drawn in picked.groupby("trial"):
+        assert sorted(drawn.key) == sorted(values.sort_values([str(t), "key"]).key[:5])
+    assert random_samples(rows.limit(0), "period", "key").count() == 0

@@ -5,14 +5,9 @@ partitioning. Here every row gets a uniform value from a seeded hash of its key,
 and a sample is the rows with the smallest values, so sizes are exact and a
 rerun (or the recomputation of a lost partition) picks the same rows.
 
-One pass counts each group's hash values in bins: B equal bins above 1/B and
-halving bins below it (about fifty in all when B is 1). That gives the group
-sizes, hence the quotas, and for each group the lowest bin edge below which at
-least its quota of rows lies. Few groups with large quotas use B = 1024 for a
-tight edge; many groups with small quotas use B = 1, which keeps the
-histogram small and the edge within twice the quota. A second pass keeps only rows under
-their group's edge and checkpoints them; numbering those rows then carries
-about the quota plus one bin of rows per group.
+Splits find the value at which a class's quota ends, in two passes. Repeated small
+samples, such as random reviews, need no such search: the size of a group tells
+how far its smallest values reach, so only rows with a value that small are copied.
 """
 
 from __future__ import annotations
@@ -25,30 +20,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from txnrisk.operators.ordering import numbered, ordered_positions
 from txnrisk.session import ensure_checkpoint_dir
 
 HASH_BUCKETS = 1 << 24
 CUT_BINS = 1 << 12
-MAX_HALVINGS = 60
-
-
-def _hist_bin(u: Column, uniform_bins: int) -> Column:
-    """Bin of u: floor(u * B) for u >= 1/B; below, -1, -2, ... for each halving."""
-    b0 = int(math.log2(uniform_bins))
-    # u in [2^-(L+1), 2^-L) has level L.
-    level = F.least(F.coalesce(F.ceil(-F.log2(u)) - 1, F.lit(MAX_HALVINGS)), F.lit(MAX_HALVINGS))
-    return F.when(u >= F.lit(1.0 / uniform_bins), F.floor(u * F.lit(uniform_bins))) \
-        .otherwise(-(level - F.lit(b0) + 1)).cast("int")
-
-
-def _bin_upper_edge(b: Column, uniform_bins: int) -> Column:
-    b0 = int(math.log2(uniform_bins))
-    # A halving bin's edge gets a relative margin of 1e-9 against rounding in log2.
-    return F.when(b >= 0, (b + 1) / F.lit(float(uniform_bins))) \
-        .otherwise(F.pow(F.lit(2.0), -(F.lit(b0 - 1) - b)) * F.lit(1.0 + 1e-9))
 
 
 def uniform_hash(seed: int, purpose: str, *cols: Column) -> Column:
@@ -57,46 +35,6 @@ def uniform_hash(seed: int, purpose: str, *cols: Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") * F.lit(2.0 ** -53)
 
 
-def smallest_by_hash(df: DataFrame, group_cols: list[str], u_col: str, tiebreak: list[str],
-                     quotas_of: Callable[[dict[tuple, int]], dict[tuple, int]],
-                     uniform_bins: int = 1024) -> DataFrame:
-    """Per group, the ``quota`` rows with the smallest ``u_col`` (ties by ``tiebreak``).
-
-    ``quotas_of`` maps the group sizes {group: rows} to {group: quota}; groups
-    without a quota take no rows. ``uniform_bins`` must be a power of two.
-    """
-    spark = df.sparkSession
-    hist = (df.groupBy(*group_cols, _hist_bin(F.col(u_col), uniform_bins).alias("_hb"))
-            .agg(F.count("*").alias("_hn")).cache())
-    try:
-        sizes = {tuple(r[c] for c in group_cols): r["n"]
-                 for r in hist.groupBy(*group_cols).agg(F.sum("_hn").alias("n")).collect()}
-        quotas = {g: q for g, q in quotas_of(sizes).items() if q > 0}
-        if not quotas:
-            return df.limit(0)
-        schema = StructType(df.select(*group_cols).schema.fields + [StructField("_quota", LongType())])
-        quota_df = F.broadcast(spark.createDataFrame([(*g, int(q)) for g, q in quotas.items()], schema))
-        # Running counts over the histogram: one row per group and bin.
-        w = Window.partitionBy(*group_cols).orderBy("_hb").rowsBetween(Window.unboundedPreceding, 0)
-        cum = hist.join(quota_df, group_cols).withColumn("_cum", F.sum("_hn").over(w))
-        edges = (cum.where(F.col("_cum") >= F.col("_quota")).groupBy(*group_cols, "_quota")
-                 .agg(_bin_upper_edge(F.min("_hb"), uniform_bins).alias("_cut")))
-        plan_rows = edges.collect()
-    finally:
-        hist.unpersist()
-    plan_schema = StructType(schema.fields + [StructField("_cut", DoubleType())])
-    plan = F.broadcast(spark.createDataFrame(
-        [(*[r[c] for c in group_cols], r["_quota"], float(r["_cut"])) for r in plan_rows], plan_schema))
-    # The kept rows are about the quotas plus one bin per group; checkpointing
-    # them cuts the lineage so the ranking below does not recompute the input.
-    ensure_checkpoint_dir(spark)
-    kept = df.join(plan, group_cols).where(F.col(u_col) < F.col("_cut")).checkpoint(eager=True)
-    bucket = F.floor(F.col(u_col) * F.lit(HASH_BUCKETS)).cast("bigint")
-    order = [F.col(u_col).asc()] + [F.col(c).asc() for c in tiebreak]
-    ranked = ordered_positions(kept, order, bucket, partition_by=group_cols, pos_col="_rank")
-    return ranked.where(F.col("_rank") < F.col("_quota")).drop("_rank", "_quota", "_cut")
-
-
 def holdout_quotas(counts: dict, test_size: float = 0.2) -> tuple[int, dict]:
     """Held-out rows per class: ceil(test_size * N) shared by largest remainder.
 
@@ -195,14 +133,27 @@ def random_samples(df: DataFrame, group_col: str, key: str, k: int = 400, trials
                    seed: int = 0, trial_col: str = "trial", purpose: str = "review") -> DataFrame:
     """For each group and trial, min(k, rows in group) distinct rows drawn at random.
 
-    The seed restarts for every group; trials draw independently.
+    The seed restarts for every group; trials draw independently. A trial takes the rows
+    with the smallest hash values. Those below ``reach`` nearly always suffice; where a common key leaves a trial
+    short, its group is drawn again with a longer reach.
     """
-    expanded = (df.where(F.col(group_col).isNotNull())
-                .withColumn(trial_col, F.explode(F.sequence(F.lit(0), F.lit(trials - 1))))
-                .withColumn("_u", uniform_hash(seed, purpose, F.col(trial_col), F.col(key))))
-
-    def quotas(sizes):
-        return {g: min(k, n) for g, n in sizes.items()}
-
-    picked = smallest_by_hash(expanded, [group_col, trial_col], "_u", [key], quotas, uniform_bins=1)
-    return picked.drop("_u")
+    rows = df.where(F.col(group_col).isNotNull())
+    sizes = dict(rows.groupBy(group_col).count().collect())
+    if not sizes or k < 1:
+        return df.limit(0).withColumn(trial_col, F.lit(0))
+    reach = {g: (k + 10 * math.sqrt(k) + 50) / n for g, n in sizes.items()}
+    draws = F.transform(F.sequence(F.lit(0), F.lit(trials - 1)), lambda t: F.struct(
+        t.alias(trial_col), uniform_hash(seed, purpose, t, F.col(key)).alias("_u")))
+    best = Window.partitionBy(group_col, trial_col).orderBy("_u", key)
+    schema = StructType([df.schema[group_col], StructField("_reach", DoubleType())])
+    ensure_checkpoint_dir(df.sparkSession)
+    while True:
+        near = rows.join(F.broadcast(df.sparkSession.createDataFrame(list(reach.items()), schema)), group_col)
+        near = near.select(*df.columns, F.explode(F.filter(draws, lambda d: d["_u"] < F.col("_reach"))).alias("_d"))
+        picked = (near.select(*df.columns, "_d.*").withColumn("_rank", F.row_number().over(best))
+                  .where(F.col("_rank") <= k).drop("_rank", "_u").checkpoint(eager=True))
+        drawn = dict(picked.groupBy(group_col).count().collect())
+        short = [g for g, n in sizes.items() if drawn.get(g, 0) < trials * min(k, n)]
+        if not short:
+            return picked
+        reach |= {g: 4 * reach[g] for g in short}
