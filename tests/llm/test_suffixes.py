@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from txnrisk.llm import suffixes
 from txnrisk.llm.suffixes import repeated_windows, without_repeated_strings
@@ -77,3 +79,20 @@ def test_repeated_rows_are_one_document(spark):
 
 def test_no_rows(spark):
     assert without_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("many", [1000, 2])
+def test_a_block_is_compared_in_small_parts(monkeypatch, many):
+    monkeypatch.setattr(suffixes, "PART_SEGMENTS", 50)
+    monkeypatch.setattr(suffixes, "BATCH_ROWS", 20)
+    monkeypatch.setattr(suffixes, "ANCHOR_SEGMENTS", many)
+    texts = ["".join(random.Random(k % 30).choices("abcdefgh", k=2000 + k)).encode() for k in range(40)]
+    anchors = np.unique(np.concatenate([suffixes.segments(np.frombuffer(t, np.uint8), 100)[0] for t in texts]))
+    row = {"block": 7, "doc_id": [*range(40)], "hash": [*range(40)], "n_bytes": [len(t) for t in texts], "data": zstandard.compress(b"".join(texts)),
+           "shared": anchors.tolist(), "crowded": anchors[::50].tolist()}
+    found = list(suffixes._candidates(100)(iter([pa.RecordBatch.from_pylist([row])])))
+    assert len(found) > 10 and max(batch.num_rows for batch in found) <= 20
+    rows = [r for batch in found for r in batch.to_pylist()]
+    assert len({r["content"] for r in rows if r["content"]}) == sum(r["content"] is not None for r in rows)
+    gone = {(r["place"], at) for r in rows if r["content"] is None for at in range(r["start"], r["start"] + r["size"])}
+    assert {k for k, _ in gone} == set(range(30, 40)) and len(gone) >= 10 * 1900

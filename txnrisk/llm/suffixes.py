@@ -18,8 +18,9 @@ common passage has no more than a row for each block.
 from __future__ import annotations
 
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from txnrisk.llm.common import SLICE_BYTES, read_table, saved, utf8
 MIN_BYTES = 100
 BLOCK_BYTES = 32 * SLICE_BYTES
 ANCHOR_SEGMENTS = 1000
+PART_SEGMENTS = 50_000
+BATCH_ROWS = 10_000
 BETWEEN = 255  # parts the segments; no byte of UTF-8
 UNPARTED = -1
 FACTORS = np.random.default_rng(11).integers(0, 1 << 63, 256, np.uint64)
@@ -178,12 +181,12 @@ def _blocks(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _shared_anchors(blocks: DataFrame) -> DataFrame:
-    """For each ``block`` its anchors that other blocks have too, and whether they have very many different segments."""
+    """For each ``block`` its anchors that other blocks have too (``shared``), and those of them with very many different segments (``crowded``)."""
     rows = blocks.select("block", F.inline(F.arrays_zip("anchors", "segments")))
     everywhere = Window.partitionBy("anchors")  # a row for each block
     counted = rows.select("block", "anchors", F.count("*").over(everywhere).alias("blocks"), F.sum("segments").over(everywhere).alias("segments"))
-    shared = counted.where("blocks > 1").select("block", F.struct("anchors", (F.col("segments") > ANCHOR_SEGMENTS).alias("many")).alias("anchor"))
-    return shared.groupBy("block").agg(F.collect_list("anchor").alias("shared"))
+    return counted.where("blocks > 1").groupBy("block").agg(
+        F.collect_list("anchors").alias("shared"), F.collect_list(F.when(F.col("segments") > ANCHOR_SEGMENTS, F.col("anchors"))).alias("crowded"))
 
 
 def _order(doc_id: int | None, text_hash: int, start: int) -> tuple[int, int, int]:
@@ -193,56 +196,71 @@ def _order(doc_id: int | None, text_hash: int, start: int) -> tuple[int, int, in
 def _candidates(min_bytes: int):
     """Task that finds the repeats within a block, and lists the segments to be compared with other blocks.
 
-    Repeats have no ``content``.
+    Segments of different anchors hold no equal windows, so a block is worked through by anchor, ``PART_SEGMENTS``
+    or so at a time: what a task holds doesn't depend on how much of its text occurs elsewhere. Repeats have no ``content``.
     """
     def rows(block: dict) -> Iterator[tuple]:
-        sizes = block["n_bytes"]
-        data = np.frombuffer(zstandard.decompress(block["data"]), np.uint8) if sum(sizes) else np.zeros(0, np.uint8)
-        ends = np.cumsum(sizes).tolist()
-        parts = [segments(data[b - n:b], min_bytes) for n, b in zip(sizes, ends)]
-        anchors = np.concatenate([p[0] for p in parts])
-        elsewhere = {a["anchors"]: a["many"] for a in block["shared"] or []}
-        known, inverse, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-        wanted = (np.isin(known, np.fromiter(elsewhere, np.int64, len(elsewhere))) | (counts > 1))[inverse]
-        edges = np.cumsum([0, *(len(p[0]) for p in parts)])
-        order = sorted(range(len(sizes)), key=lambda k: _order(block["doc_id"][k], block["hash"][k], 0))
-        repeats: list[list[tuple[int, int]]] = [[] for _ in sizes]
-        contents: dict[int, dict[bytes, list[tuple]]] = {}
+        sizes, ids, text_hashes = block["n_bytes"], block["doc_id"], block["hash"]
+        text = zstandard.decompress(block["data"]) if sum(sizes) else b""
+        data = np.frombuffer(text, np.uint8)
+        begins = [0, *np.cumsum(sizes).tolist()]
+        order = sorted(range(len(sizes)), key=lambda k: _order(ids[k], text_hashes[k], 0))
+        parts = [segments(data[begins[k]:begins[k + 1]], min_bytes)[:3] for k in order]
+        anchors, starts, ends = map(np.concatenate, zip(*parts))
+        docs = np.repeat(order, [len(p[0]) for p in parts])
+        del parts
+        _, inverse, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+        elsewhere = np.isin(anchors, block["shared"])
+        chosen = np.flatnonzero(elsewhere | (counts > 1)[inverse])
+        anchors, starts, ends, docs, elsewhere = (x[chosen] for x in (anchors, starts, ends, docs, elsewhere))
+        crowded = set(block["crowded"].tolist())
+        place = {k: i for i, k in enumerate(order)}
+        gone = array("q"), array("q"), array("q")  # document, start and end
 
         def settle(found: dict[bytes, list[tuple]], content: bytes, k: int, start: int) -> None:
             """Note a first occurrence; a later one is a repeat. Rows that agree in id and text are one document."""
             homes = found.setdefault(content, [])
-            own = block["doc_id"][k], block["hash"][k]
-            if homes and (homes[0][1] < start or homes[0][3:] != own):
-                repeats[k].append((start, start + len(content)))
-            else:
+            own, end = (ids[k], text_hashes[k]), start + len(content)
+            if not homes or (homes[0][1] >= start and homes[0][3:] == own):
                 homes.append((k, start, len(content), *own))
-
-        for k in order:
-            chosen = np.flatnonzero(wanted[edges[k]:edges[k + 1]])
-            text = data[ends[k] - sizes[k]:ends[k]].tobytes() if len(chosen) else b""
-            for anchor, start, end in zip(*(x[chosen].tolist() for x in parts[k][:3])):
-                settle(contents.setdefault(anchor, {}), text[start:end], k, start)
-        windows: dict[bytes, list[tuple]] = {}
-        crowded = []
-        for anchor, found in contents.items():
-            if elsewhere.get(anchor, len(found) > ANCHOR_SEGMENTS):
-                crowded += [(home[0], home[1], content) for content, homes in found.items() for home in homes]
-            elif anchor in elsewhere or len(found) > 1:
-                yield from ((*home, anchor, content) for content, homes in found.items() for home in homes)
-        place = {k: i for i, k in enumerate(order)}
-        for k, start, content in sorted(crowded, key=lambda c: (place[c[0]], c[1])):
-            for at in range(len(content) - min_bytes + 1):
-                settle(windows, content[at:at + min_bytes], k, start + at)
-        yield from ((*home, xxhash.xxh3_64_intdigest(window) - (1 << 63), window) for window, homes in windows.items() for home in homes)
-        for k, own in enumerate(repeats):
-            yield from ((k, start, end - start, None, None, k, None) for start, end in _merged(sorted(own)))
+            elif gone[0] and gone[0][-1] == k and gone[1][-1] <= start <= gone[2][-1]:
+                gone[2][-1] = max(gone[2][-1], end)
+            else:
+                for column, value in zip(gone, (k, start, end)):
+                    column.append(value)
+
+        share = anchors.view(np.uint64) % np.uint64(len(anchors) // PART_SEGMENTS + 1)
+        for part in range(len(anchors) // PART_SEGMENTS + 1):
+            own = np.flatnonzero(share == part)
+            contents: dict[int, dict[bytes, list[tuple]]] = {}
+            for anchor, start, end, k in zip(*(x[own].tolist() for x in (anchors, starts, ends, docs))):
+                settle(contents.setdefault(anchor, {}), text[begins[k] + start:begins[k] + end], k, start)
+            others = set(anchors[own[elsewhere[own]]].tolist())
+            while contents:
+                anchor, found = contents.popitem()
+                if anchor in crowded or (anchor not in others and len(found) > ANCHOR_SEGMENTS):
+                    windows: dict[bytes, list[tuple]] = {}
+                    for _, start, k, content in sorted((place[home[0]], home[1], home[0], content) for content, homes in found.items() for home in homes):
+                        for at in range(len(content) - min_bytes + 1):
+                            settle(windows, content[at:at + min_bytes], k, start + at)
+                    yield from ((*home, xxhash.xxh3_64_intdigest(window) - (1 << 63), window) for window, homes in windows.items() for home in homes)
+                elif anchor in others or len(found) > 1:
+                    yield from ((*home, anchor, content) for content, homes in found.items() for home in homes)
+        ks, firsts, lasts = (np.array(column, np.int64) for column in gone)
+        by_place = np.lexsort((firsts, ks))
+        spans = zip(*(x[by_place].tolist() for x in (ks, firsts, lasts)))
+        for k, own in groupby(spans, lambda span: span[0]):
+            yield from ((k, start, end - start, None, None, block["block"] ^ k, None) for start, end in _merged(span[1:] for span in own))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                block = batch.slice(k, 1).to_pylist()[0]
-                yield _as_batch([(block["block"], *row) for row in rows(block)], FOUND)
+                block = batch.slice(k, 1).drop_columns(["shared", "crowded"]).to_pylist()[0]
+                for name in ("shared", "crowded"):
+                    anchors = batch.column(name)[k].values
+                    block[name] = np.zeros(0, np.int64) if anchors is None else anchors.to_numpy()
+                for some in batched(rows(block), BATCH_ROWS):
+                    yield _as_batch([(block["block"], *row) for row in some], FOUND)
 
     return scan
 
