@@ -11,7 +11,7 @@ from txnrisk.operators import features, models
 @pytest.fixture(scope="module")
 def sample(spark):
     r = np.random.default_rng(4)
-    rows = [(k, float(r.random() < (0.9 if k % 7 == 3 else 0.3)), f"A{k % 7}", str(k % 3), "826", f"Z{k % 11}", "5", float(r.integers(0, 60)), float(k % 5))
+    rows = [(k, float(r.random() < (0.9 if k % 7 == 3 else 0.3)), f"A{k % 7}", str(k % 3), "826", f"Z{k % 11}", "5", float(r.integers(0, 900)), float(k % 5))
             for k in range(600)]
     return spark.createDataFrame(rows, "pos long, label double, accountNumber string, mcc string, merchantCountry string, merchantZip string, "
                                        "posEntryMode string, transactionAmount double, availableCash double").cache()
