@@ -41,3 +41,12 @@ def test_a_column_may_have_very_many_values(spark):
     fitted = models.BalancedClassifier(models.decision_tree()).fit(rows)
     assert fitted.model.numFeatures == 60_006 and fitted.model.depth == 1
     assert models.score(fitted, rows).where(F.col("prediction") != (F.col("label") == 1)).count() == 0
+
+
+@pytest.mark.parametrize("spec", [models.decision_tree(4), models.random_forest(12, 5)])
+def test_narrow_rows_get_the_scores_of_mllib(sample, spec):
+    fitted = models.BalancedClassifier(spec).fit(sample.where("accountNumber <> 'A6'"))
+    rows = sample.withColumn("mcc", F.when(F.col("pos") % 9 > 0, F.col("mcc")))
+    plain = {r.pos: r.probability[1] for r in fitted.transform(rows).select("pos", "probability").collect()}
+    assert {r.pos: r.score for r in models.score(fitted, rows).select("pos", "score").collect()} == pytest.approx(plain, abs=1e-12)
+    assert len(set(plain.values())) > 5
