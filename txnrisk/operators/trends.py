@@ -77,66 +77,43 @@ def trailing_activity(rows: DataFrame, key: str = "accountNumber", time: str = "
 
     Rows at exactly t count when they precede the row by ``tie``, then amount
     (nulls last). No window spans a whole key: time is cut into buckets of
-    ``bucket_micros`` and the trailing window is assembled from
+    ``bucket_micros``, and the trailing window is
 
-    * earlier rows of the row's own bucket (a window over (key, bucket)),
-    * the whole buckets strictly between (a range window over the table of
-      per-bucket totals), and
-    * the part of the first bucket at or after t - window, found by placing a
-      probe at t - window among that bucket's rows.
+    * the earlier rows of the row's own bucket,
+    * plus the whole buckets that the window reaches into (a range window over the
+      table of per-bucket totals),
+    * less the rows that have left the first of them. Each row leaves one window length after
+      its own time, so a copy dated then lies in the bucket of the rows that it no longer counts for.
 
-    A key holding a third of all rows is thus spread over its buckets. Amounts are
-    summed as decimals with nine places, so what is added and taken off again leaves nothing.
+    A key holding a third of all rows is thus spread over its buckets, and the rows are shuffled
+    once. Amounts are summed as decimals with nine places, so what is added and taken off again leaves nothing.
     """
     if window_micros % bucket_micros:
         raise ValueError("the window must be a whole number of buckets")
     k = window_micros // bucket_micros
-    t = F.unix_micros(F.col(time))
-    base = rows.withColumns({"_t": t, "_b": F.floor(t / F.lit(bucket_micros)).cast("bigint"),
-                             "_exact": F.col(amount).try_cast("decimal(28,9)")})
-
-    # Earlier rows of the own bucket: everything up to the row's peers, minus the peers.
-    order = [F.col("_t").asc(), F.col(tie).asc(), F.col(amount).asc_nulls_last()]
+    bucket = F.floor(F.col("_t") / F.lit(bucket_micros)).cast("bigint")
+    base = rows.withColumns({"_t": F.unix_micros(F.col(time)), "_exact": F.col(amount).try_cast("decimal(28,9)"), "_left": F.lit(0)})
+    left = base.select(key, (F.col("_t") + F.lit(window_micros)).alias("_t"), "_exact", F.lit(1).alias("_left"))
+    marks = base.unionByName(left, allowMissingColumns=True).withColumn("_b", bucket)
+
+    # Up to the row's peers, without the peers. What leaves at the row's own time still counts.
+    sign = F.lit(1) - 2 * F.col("_left")
+    count, spent = F.sum(sign), F.sum(F.when(F.col("_left") == 0, F.col("_exact")).otherwise(-F.col("_exact")))
+    order = [F.col("_t").asc(), F.col("_left").asc(), F.col(tie).asc(), F.col(amount).asc_nulls_last()]
     upto = Window.partitionBy(key, "_b").orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    peers = Window.partitionBy(key, "_b", "_t", tie, amount)
-    own = base.withColumns({
-        "_own_n": F.count("*").over(upto) - F.count("*").over(peers),
-        "_own_a": F.coalesce(F.sum("_exact").over(upto), F.lit(0)) - F.coalesce(F.sum("_exact").over(peers), F.lit(0)),
-    })
-
-    totals = base.groupBy(key, "_b").agg(F.count("*").alias("_bn"),
-                                        F.coalesce(F.sum("_exact"), F.lit(0)).alias("_ba"))
-    between = Window.partitionBy(key).orderBy("_b").rangeBetween(-(k - 1), -1) if k > 1 else None
-    if between is not None:
-        mids = totals.select(key, "_b", F.coalesce(F.sum("_bn").over(between), F.lit(0)).alias("_mid_n"),
-                             F.coalesce(F.sum("_ba").over(between), F.lit(0)).alias("_mid_a"))
-    else:
-        mids = totals.select(key, "_b", F.lit(0).cast("bigint").alias("_mid_n"), F.lit(0).alias("_mid_a"))
-
-    # Probes at t - window: rows of that bucket strictly before the probe are outside the window.
-    probes = base.select(key, "_t").distinct().select(
-        key, F.col("_t").alias("_origin"), (F.col("_t") - F.lit(window_micros)).alias("_pt"))
-    probes = probes.withColumn("_b", F.floor(F.col("_pt") / F.lit(bucket_micros)).cast("bigint"))
-    edge_rows = base.select(key, "_b", F.col("_t").alias("_pt"), F.lit(1).alias("_real"),
-                            F.col("_exact").alias("_amt"), F.lit(None).cast("bigint").alias("_origin"))
-    probe_rows = probes.select(key, "_b", "_pt", F.lit(0).alias("_real"), F.lit(None).cast("decimal(28,9)").alias("_amt"),
-                               "_origin")
-    w_edge = (Window.partitionBy(key, "_b").orderBy(F.col("_pt").asc(), F.col("_real").asc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    before = (edge_rows.unionByName(probe_rows)
-              .withColumns({"_lt_n": F.coalesce(F.sum("_real").over(w_edge), F.lit(0)),
-                            "_lt_a": F.coalesce(F.sum("_amt").over(w_edge), F.lit(0))})
-              .where(F.col("_real") == 0))
-    edge = (before.join(totals, [key, "_b"], "left")
-            .select(key, F.col("_origin").alias("_t"),
-                    (F.coalesce(F.col("_bn"), F.lit(0)) - F.col("_lt_n")).alias("_edge_n"),
-                    (F.coalesce(F.col("_ba"), F.lit(0)) - F.col("_lt_a")).alias("_edge_a")))
-
-    out = own.join(mids, [key, "_b"]).join(edge, [key, "_t"])
-    return out.withColumns({
-        "prior_count": (F.col("_own_n") + F.col("_mid_n") + F.col("_edge_n")).cast("bigint"),
-        "prior_amount": (F.col("_own_a") + F.col("_mid_a") + F.col("_edge_a")).cast("double"),
-    }).drop("_t", "_b", "_exact", "_own_n", "_own_a", "_mid_n", "_mid_a", "_edge_n", "_edge_a")
+    peers = Window.partitionBy(key, "_b", "_t", "_left", tie, amount)
+    own = marks.withColumns({
+        "_own_n": count.over(upto) - count.over(peers),
+        "_own_a": F.coalesce(spent.over(upto), F.lit(0)) - F.coalesce(spent.over(peers), F.lit(0)),
+    }).where(F.col("_left") == 0)
+
+    totals = base.groupBy(key, bucket.alias("_b")).agg(F.count("*").alias("_bn"), F.coalesce(F.sum("_exact"), F.lit(0)).alias("_ba"))
+    reached = Window.partitionBy(key).orderBy("_b").rangeBetween(-k, -1)
+    whole = totals.select(key, "_b", F.coalesce(F.sum("_bn").over(reached), F.lit(0)).alias("_whole_n"),
+                          F.coalesce(F.sum("_ba").over(reached), F.lit(0)).alias("_whole_a"))
+    return own.join(whole, [key, "_b"]).select(
+        *rows.columns, (F.col("_own_n") + F.col("_whole_n")).cast("bigint").alias("prior_count"),
+        (F.col("_own_a") + F.col("_whole_a")).cast("double").alias("prior_amount"))
 
 
 def score_drift(scored: DataFrame, bins: int = 10, floor_share: float = 1e-4) -> DataFrame:
