@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, rows_of
-from txnrisk.operators.history import payment_history
+from txnrisk.operators.history import known_frauds, payment_history, reported_rows
 from txnrisk.plans import history
 from txnrisk.plans.inputs import Inputs
 
@@ -27,3 +27,12 @@ def test_history_needs_no_hindsight(spark, data_root):
 def test_merchants_need_no_nested_loop(spark, data_root):
     plan = history.compromised_merchants(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_payments_are_not_shuffled_to_find_frauds(spark, data_root):
+    """Known frauds are looked for among the reported payments alone."""
+    inp = Inputs(spark, f"{data_root}/sf0.001")
+    rows = inp.payments.withColumn("_at", F.unix_micros("transactionTime"))
+    frauds = known_frauds(reported_rows(rows, inp.reports), "merchantId")
+    aggregated = [line for line in frauds._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line or "Join" in line]
+    assert "Aggregate" in aggregated[0] and "Join" in aggregated[1]
