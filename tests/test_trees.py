@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from txnrisk.operators import features, models
+from txnrisk.operators import boosting, features, models
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +50,26 @@ def test_narrow_rows_get_the_scores_of_mllib(sample, spec):
     plain = {r.pos: r.probability[1] for r in fitted.transform(rows).select("pos", "probability").collect()}
     assert {r.pos: r.score for r in models.score(fitted, rows).select("pos", "score").collect()} == pytest.approx(plain, abs=1e-12)
     assert len(set(plain.values())) > 5
+
+
+def test_a_smaller_forest_is_cut_out_of_a_larger_one(sample):
+    small, large = (models.BalancedClassifier(models.random_forest(*size)).fit(sample) for size in ((5, 3), (12, 6)))
+    cut = large.cut(5, 3)
+    assert cut.model.toDebugString.split("\n", 1)[1] == small.model.toDebugString.split("\n", 1)[1]
+    scores = [{r.pos: r.score for r in models.score(m, sample).select("pos", "score").collect()} for m in (small, cut)]
+    assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("spec", [models.boosting_early_stop(12), models.boosting_fixed_rounds(6)])
+def test_boosted_trees_come_from_narrow_rows(spark, sample, spec, tmp_path, monkeypatch):
+    fit = lambda rows: models.BalancedClassifier(spec).fit(rows)
+    fitted = fit(sample.repartition(7))
+    scores = lambda m: {r.pos: r.score for r in models.score(m, sample).select("pos", "score").collect()}
+    own = scores(fitted)
+    assert {r.pos: r.probability[1] for r in fitted.transform(sample).select("pos", "probability").collect()} == pytest.approx(own, abs=1e-12)
+    fitted.save(str(tmp_path / "saved"))
+    assert scores(models.FittedClassifier.load(spark, str(tmp_path / "saved"))) == pytest.approx(own, abs=1e-12)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 100)  # several blocks add up to the same sums
+    assert scores(fit(sample.coalesce(1))) == own
+    likely = lambda rows: np.mean([own[k] for k in rows])
+    assert likely(range(3, 600, 7)) > likely(range(4, 600, 7)) + 0.2
