@@ -13,7 +13,7 @@ from txnrisk.operators.episodes import first_reports
 from txnrisk.operators.labelling import label_from_report
 from txnrisk.operators.review import ranked_queue
 from txnrisk.plans.inputs import Inputs
-from txnrisk.session import ensure_checkpoint_dir, saved, table_dir
+from txnrisk.session import saved, table_dir
 from txnrisk.sources.sinks import write_table
 from txnrisk.sources.tables import with_row_key
 
@@ -42,8 +42,7 @@ def walk_forward_study(spark: SparkSession, source_dir: str, output_dir: str | N
     Writes one row per month. A month before which no fraud, or nothing else, was known has no queue.
     """
     inp = Inputs(spark, source_dir)
-    ensure_checkpoint_dir(spark)
-    rows = payments_by_month(inp.payments, inp.reports).checkpoint(eager=True)
+    rows = saved(payments_by_month(inp.payments, inp.reports), "by_month")
     # At most a row for each pair of months.
     counts = rows.groupBy("period", "reported").agg(F.count("*").alias("n"), F.count_if("fraudCase").alias("frauds")).collect()
 
@@ -70,9 +69,8 @@ def walk_forward_study(spark: SparkSession, source_dir: str, output_dir: str | N
 def review_reasons(spark: SparkSession, source_dir: str, k: int = K) -> DataFrame:
     """For each payment in the forest's queues of the two test periods, what each of its features adds to the score."""
     split = ordering.chronological_split(Inputs(spark, source_dir).labelled_rows)
-    ensure_checkpoint_dir(spark)
-    rows = features.feature_values(split).select(
-        "pos", "eventId", "fraudCase", *features.CATEGORICAL, *features.NUMERIC, "split").checkpoint(eager=True)
+    rows = saved(features.feature_values(split).select(
+        "pos", "eventId", "fraudCase", *features.CATEGORICAL, *features.NUMERIC, "split"), "split")
     train = rows.where("split = 'train'")
     model = models.BalancedClassifier(models.random_forest()).fit(features.model_frame(train))
     tested = rows.where("split IN ('test1', 'test2')").withColumn("period", F.when(F.col("split") == "test1", 1).otherwise(2))
