@@ -6,6 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from txnrisk.operators import boosting, features, models
+from txnrisk.operators.tree_scores import TreeScores
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +74,43 @@ def test_boosted_trees_come_from_narrow_rows(spark, sample, spec, tmp_path, monk
     assert scores(fit(sample.coalesce(1))) == own
     likely = lambda rows: np.mean([own[k] for k in rows])
     assert likely(range(3, 600, 7)) > likely(range(4, 600, 7)) + 0.2
+
+
+def test_rows_that_fill_one_block_are_boosted_in_one_task(spark, sample):
+    """A job for each level of each tree would be 160 jobs here."""
+    spark.sparkContext.setJobGroup("boosting", "boosting")
+    est = models.BalancedClassifier(models.boosting_fixed_rounds(20))
+    est.fit(sample)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("boosting"))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert est.rounds == 20 and 0 < jobs < 80
+
+
+def test_scored_rows_are_not_shuffled(spark, sample):
+    fitted = models.BalancedClassifier(models.random_forest(5, 3)).fit(sample)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the vocabulary were large
+    try:
+        plan = models.score(fitted, sample)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(accountNumber" not in plan
+
+
+def test_a_tree_with_more_leaves_than_a_word_has_bits():
+    nodes = []
+
+    def add(low, high):
+        """A leaf for each whole number from ``low`` to before ``high``."""
+        at, middle = len(nodes), (low + high) // 2
+        nodes.append(None)
+        if high - low == 1:
+            nodes[at] = at, 0.0, 0.0, [float(200 - low), float(low)], 200, -1.0, -1, -1, (-1, [], -1)
+        else:
+            left, right = add(low, middle), add(middle, high)
+            nodes[at] = at, 0.0, 0.0, [1.0, 1.0], 200, 0.0, left, right, (0, [middle - 0.5], -1)
+        return at
+
+    add(0, 200)
+    votes = TreeScores.of_nodes([nodes], {"transactionAmount": 0}, ["transactionAmount"]).sums(np.array([*range(200), np.nan])[:, None])
+    assert votes[1].tolist() == [*range(200), 199]

@@ -91,10 +91,13 @@ def trailing_activity(rows: DataFrame, key: str = "accountNumber", time: str = "
     if window_micros % bucket_micros:
         raise ValueError("the window must be a whole number of buckets")
     k = window_micros // bucket_micros
-    bucket = F.floor(F.col("_t") / F.lit(bucket_micros)).cast("bigint")
-    base = rows.withColumns({"_t": F.unix_micros(F.col(time)), "_exact": F.col(amount).try_cast("decimal(28,9)"), "_left": F.lit(0)})
-    left = base.select(key, (F.col("_t") + F.lit(window_micros)).alias("_t"), "_exact", F.lit(1).alias("_left"))
-    marks = base.unionByName(left, allowMissingColumns=True).withColumn("_b", bucket)
+    bucket = lambda t: F.floor(t / F.lit(bucket_micros)).cast("bigint").alias("_b")
+    at, exact = F.unix_micros(F.col(time)), F.col(amount).try_cast("decimal(28,9)")
+    base = rows.select("*", F.lit(0).alias("_left"), bucket(at))
+    left = rows.select(key, time, amount, F.lit(1).alias("_left"), bucket(at + F.lit(window_micros)))
+    # What follows from other columns is added behind the shuffle, which then carries no value twice.
+    marks = base.unionByName(left, allowMissingColumns=True).repartition(key, "_b").withColumns(
+        {"_t": at + F.col("_left") * F.lit(window_micros), "_exact": exact})
 
     # Up to the row's peers, without the peers. What leaves at the row's own time still counts.
     sign = F.lit(1) - 2 * F.col("_left")
@@ -107,7 +110,7 @@ def trailing_activity(rows: DataFrame, key: str = "accountNumber", time: str = "
         "_own_a": F.coalesce(spent.over(upto), F.lit(0)) - F.coalesce(spent.over(peers), F.lit(0)),
     }).where(F.col("_left") == 0)
 
-    totals = base.groupBy(key, bucket.alias("_b")).agg(F.count("*").alias("_bn"), F.coalesce(F.sum("_exact"), F.lit(0)).alias("_ba"))
+    totals = base.groupBy(key, "_b").agg(F.count("*").alias("_bn"), F.coalesce(F.sum(exact), F.lit(0)).alias("_ba"))
     reached = Window.partitionBy(key).orderBy("_b").rangeBetween(-k, -1)
     whole = totals.select(key, "_b", F.coalesce(F.sum("_bn").over(reached), F.lit(0)).alias("_whole_n"),
                           F.coalesce(F.sum("_ba").over(reached), F.lit(0)).alias("_whole_a"))
