@@ -1,12 +1,16 @@
 """Trees on one-hot columns: exact splits, and rows that stay narrow however many values a column has."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from txnrisk.operators import boosting, features, models
 from txnrisk.operators.tree_scores import TreeScores
+from txnrisk.operators.trees import BAG, NODE_NAMES, Trees, _counts, _mixed, listed_nodes
 
 
 @pytest.fixture(scope="module")
@@ -114,3 +118,54 @@ def test_a_tree_with_more_leaves_than_a_word_has_bits():
     add(0, 200)
     votes = TreeScores.of_nodes([nodes], {"transactionAmount": 0}, ["transactionAmount"]).sums(np.array([*range(200), np.nan])[:, None])
     assert votes[1].tolist() == [*range(200), 199]
+
+
+def test_counts_equal_a_count_row_by_row():
+    rng, trees, codes, number, chance = np.random.default_rng(3), 40, 2, 500, 0.2
+    cells = np.stack([rng.integers(0, 300, 400), rng.integers(-1, 4, 400) + 300, rng.integers(0, 6, 400)], axis=1)  # many codes, few, and a number
+    cells[cells[:, 1] == 299, 1] = -1
+    keys, fraud = np.arange(400), rng.random(400) < 0.5
+    grown = Trees(trees, 2)
+    grown.column[:, 1], grown.value[:, 1], grown.classes[:, :4] = 2, 3, 7
+    grown.classes[0, 3] = 0, 7  # frauds only, so nothing is left to count there
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, fraud.astype(float), *cells.T)], ["key", "label", "a", "b", "c"])
+    expected = Counter()
+    for tree in range(trees):
+        for key, (row, own) in enumerate(zip(cells, fraud)):
+            times = int(np.searchsorted(BAG, _mixed(5, key, tree) / 2.0 ** 64, side="right"))
+            at = 3 if row[2] > 3 else 2
+            for feature, place in ((row[0], 0), (row[1], 0), (number, row[2])):
+                drawn = _mixed(6, NODE_NAMES * tree + at, feature) < np.uint64(chance * 2.0 ** 64)
+                if times and feature >= 0 and drawn and (tree, at) != (0, 3):
+                    expected[tree * grown.size + at, feature, place, own] += times
+    found = Counter()
+    for part in _counts(grown, 1, codes, [number], chance, True, 5)(iter([batch])):
+        for r in part.to_pylist():
+            for own, n in ((False, r["legitimate"]), (True, r["fraud"])):
+                found[r["node"], r["feature"], r["bin"], own] += n
+    assert +found == expected and len(expected) > 1000
+
+
+def test_scores_equal_a_walk_down_trees_of_all_sizes():
+    rng, starts, numbers = np.random.default_rng(4), {"mcc": 0, "transactionAmount": 50}, {50: np.arange(90) + 0.5}
+    grown = Trees(12, 8)
+    grown.classes[:, 1] = 50, 50
+    for tree in range(12):
+        for at in range(1, 2 << tree % 8):  # up to 256 leaves
+            column = int(rng.integers(0, 2))
+            grown.column[tree, at], grown.value[tree, at] = column, rng.integers(0, 50 + 40 * column)
+            grown.feature[tree, at] = 50 if column else grown.value[tree, at]
+            grown.classes[tree, 2 * at:2 * at + 2] = rng.integers(1, 100, (2, 2))
+    rows = np.stack([rng.integers(0, 50, 300), rng.integers(0, 91, 300)], axis=1)
+    nodes = listed_nodes(grown, numbers)
+    expected = np.zeros((2, 300))
+    for own in nodes:
+        for k, (code, amount) in enumerate(rows):
+            at = 0
+            while own[at][6] >= 0:
+                feature, (threshold,), _ = own[at][8]
+                at = own[at][7 if (amount if feature == 50 else code == feature) > threshold else 6]
+            expected[:, k] += np.array(own[at][3]) / sum(own[at][3])
+    scores = TreeScores.of_nodes(nodes, starts, ["transactionAmount"])
+    assert set(scores.words.tolist()) >= {1, 2}
+    assert np.allclose(scores.sums(rows.astype(float)), expected)
