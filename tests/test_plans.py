@@ -40,3 +40,10 @@ def test_trailing_activity_shuffles_payments_once(spark, data_root):
     rows = Inputs(spark, f"{data_root}/sf0.001").payments
     plan = trends.trailing_activity(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 4
+
+
+@pytest.mark.parametrize("job", [monitoring.account_velocity, monitoring.merchant_velocity])
+def test_velocity_finds_copies_without_a_shuffle_of_their_own(spark, data_root, job):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("eventId" in line for line in shuffles)

@@ -72,8 +72,8 @@ def account_risk_profile(labelled: DataFrame, home_country: str = "826") -> Data
 
 def trailing_activity(rows: DataFrame, key: str = "accountNumber", time: str = "transactionTime",
                       amount: str = "transactionAmount", tie: str = "eventId",
-                      window_micros: int = DAY_MICROS, bucket_micros: int = HOUR_MICROS) -> DataFrame:
-    """Count and amount of the same key's rows in [t - window, t) before each row.
+                      window_micros: int = DAY_MICROS, bucket_micros: int = HOUR_MICROS, copies: bool = False) -> DataFrame:
+    """Count and amount of the same key's rows in [t - window, t) before each row. With ``copies``, identical rows count as one.
 
     Rows at exactly t count when they precede the row by ``tie``, then amount
     (nulls last). No window spans a whole key: time is cut into buckets of
@@ -93,10 +93,17 @@ def trailing_activity(rows: DataFrame, key: str = "accountNumber", time: str = "
     k = window_micros // bucket_micros
     bucket = lambda t: F.floor(t / F.lit(bucket_micros)).cast("bigint").alias("_b")
     at, exact = F.unix_micros(F.col(time)), F.col(amount).try_cast("decimal(28,9)")
-    base = rows.select("*", F.lit(0).alias("_left"), bucket(at))
-    left = rows.select(key, time, amount, F.lit(1).alias("_left"), bucket(at + F.lit(window_micros)))
+    base, later = rows.withColumn("_b", bucket(at)), bucket(at + F.lit(window_micros))
+    if copies:
+        # Copies lie in one bucket, so the shuffle that finds them also serves the window. Rows without a key or time have no result; told
+        # so here, Spark sees that it can use this shuffle for all that follows.
+        base = base.where(F.col(key).isNotNull() & F.col("_b").isNotNull() & later.isNotNull()).repartition(key, "_b").distinct()
+    left = base.select(key, time, amount, F.lit(1).alias("_left"), later)
+    base = base.withColumn("_left", F.lit(0))
+    marks = (base.unionByName(left.repartition(key, "_b"), allowMissingColumns=True) if copies
+             else base.unionByName(left, allowMissingColumns=True).repartition(key, "_b"))
     # What follows from other columns is added behind the shuffle, which then carries no value twice.
-    marks = base.unionByName(left, allowMissingColumns=True).repartition(key, "_b").withColumns(
+    marks = marks.withColumns(
         {"_t": at + F.col("_left") * F.lit(window_micros), "_exact": exact})
 
     # Up to the row's peers, without the peers. What leaves at the row's own time still counts.
